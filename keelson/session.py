@@ -8,6 +8,7 @@ machine-local temporary folder, so every executor and a restarted driver see the
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints.
 
     ``SparkContext.setCheckpointDir`` wins over the ``spark.checkpoint.dir`` setting because
-    it is the later, explicit choice.  Raises :class:`ScratchNotConfigured` when neither is
-    set: guessing a local folder would break on a cluster.
+    it is the later, explicit choice.  When neither is set, a local-mode session gets a fresh
+    folder of its own; any other session raises :class:`ScratchNotConfigured`, because a
+    machine-local folder would not be seen by the executors of a cluster.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: its local disk is shared by all its executor threads.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keelson-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise ScratchNotConfigured(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder every "

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson import fs
 from keelson.functions.payloads import decode_person, decode_token
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -84,15 +85,15 @@ def draws(spark: SparkSession, folder: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A landed table of ``folder`` read as a file stream.
 
-    Each new Parquet file under the table's name becomes input of a micro-batch; the schema is
-    declared, as file streams require.  A table that is one file or a folder of part files is
-    found by a name glob in the parent folder.
+    Each new Parquet file of the table becomes input of a micro-batch (at most ``max_files``
+    per batch); the schema is declared, as file streams require.  A table stored as a folder
+    of part files is watched as that folder; a table stored as one file is found by a name
+    glob in its parent folder.
     """
-    reader = (
-        spark.readStream.schema(ENVELOPE_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
