@@ -280,7 +280,8 @@ class VersionedTable:
         return self._rewrite(c, touched, rewritten, None, "UPDATE", {"predicate": str(condition)})
 
     def merge(self, source: DataFrame, on: list[str], update: dict[str, str] | None,
-              insert: dict[str, str] | None, check_unique: bool = True) -> Commit:
+              insert: dict[str, str] | None, check_unique: bool = True,
+              commit_parameters: dict | None = None) -> Commit:
         """Upsert ``source`` on equality of the ``on`` columns.
 
         Matched target rows take ``update`` (column -> source column name); unmatched source
@@ -307,7 +308,7 @@ class VersionedTable:
             t = scan[f"`{k}`"] == keyed_src[f"__s_{k}"]
             cond = t if cond is None else cond & t
         touched = self._touched_files(scan.join(keyed_src, cond, "left_semi"))
-        params = {"predicate": " AND ".join(f"t.{k} = s.{k}" for k in on)}
+        params = {"predicate": " AND ".join(f"t.{k} = s.{k}" for k in on), **(commit_parameters or {})}
         # Rewritten files: every row of a touched file, matched ones updated.
         part = self._scan_with_file(c).where(F.col("__file").isin(sorted(touched))) if touched else None
         rewritten = None
@@ -345,6 +346,14 @@ class VersionedTable:
             rewritten = self.spark.createDataFrame([], c.schema)
         return self._rewrite(c, touched, rewritten, inserted, "MERGE", params)
 
+    def overwrite(self, df: DataFrame, parameters: dict | None = None) -> Commit:
+        """Replace the content with ``df`` as a new version (older versions stay readable)."""
+        c = self.commit()
+        files, rows = self._write(df, c.version + 1)
+        return self._publish(Commit(c.version + 1, _now_iso(), "WRITE",
+                                    {"mode": "Overwrite", **(parameters or {})},
+                                    rows, df.schema.json(), files))
+
     def restore(self, version: int) -> Commit:
         """Make ``version`` current again as a new version; its files are reused, not copied."""
         old = self.commit(version)
