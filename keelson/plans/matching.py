@@ -25,33 +25,55 @@ from keelson.functions.timebuckets import (
     tumbling,
     utc_day,
 )
-from keelson.operators.interval import DEFAULT_HOT_ROWS, band_join, band_match_counts
+from keelson.functions.payloads import decode_person, decode_token
+from keelson.operators.interval import DEFAULT_HOT_ROWS, KeySample, band_join, band_match_counts
 from keelson.sources import feeds
 
 BAND_US = 5 * MICROS_PER_MINUTE
 WINDOW_US = 2 * MICROS_PER_MINUTE
+# Share of raw messages sampled to find hot tokens.
+KEY_SAMPLE_FRACTION = 0.02
+
+
+def token_sample(spark: SparkSession, folder: str, fraction: float = KEY_SAMPLE_FRACTION) -> KeySample:
+    """Tokens of a sample of both topics' raw messages, for hot-token detection.
+
+    The sample is drawn in the scan, so only sampled payloads are decoded.
+    """
+    person = feeds.read_table(spark, folder, "person_feed").sample(fraction=fraction, seed=17)
+    draw = feeds.read_table(spark, folder, "token_feed").sample(fraction=fraction, seed=17)
+    keys = person.select(decode_person("value")[1].alias("token")).unionByName(
+        draw.select(decode_token("value").alias("token")))
+    return KeySample(keys, fraction)
 
 
 def people_with_matches(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
-                        hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+                        hot_rows: int | None = DEFAULT_HOT_ROWS,
+                        sample: KeySample | None = None) -> DataFrame:
     """Person rows with ``matches``: how many draw rows fall within the band."""
     return band_match_counts(
         people, draws.select("token2", "event_ts"),
         left_key="token", right_key="token2", left_ts="event_ts_m", right_ts="event_ts",
-        band_us=band_us, hot_rows=hot_rows,
+        band_us=band_us, hot_rows=hot_rows, sample=sample,
     )
 
 
+def _matched(spark: SparkSession, folder: str) -> DataFrame:
+    return people_with_matches(feeds.people(spark, folder), feeds.draws(spark, folder),
+                               sample=token_sample(spark, folder))
+
+
 def match_counts(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
                  window_us: int = WINDOW_US, keep_window: bool = False,
-                 hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+                 hot_rows: int | None = DEFAULT_HOT_ROWS,
+                 sample: KeySample | None = None) -> DataFrame:
     """Left-join rows per tumbling window, name and token.
 
     ``count`` is the number of joined rows (an unmatched message gives one).  With
     ``keep_window`` the window bounds and ``matches`` (joined rows that found a draw) are
     kept too, which makes the rows unique.
     """
-    matched = people_with_matches(people, draws, band_us, hot_rows)
+    matched = people_with_matches(people, draws, band_us, hot_rows, sample)
     start, end = tumbling("event_ts_m", window_us)
     grouped = matched.groupBy(start.alias("window_start"), "name", "token").agg(
         F.sum(F.greatest(F.col("matches"), F.lit(1))).cast("long").alias("count"),
@@ -68,12 +90,14 @@ def match_counts(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
 
 def lottery_match_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The 5-minute, 2-minute-window match count over the whole tables."""
-    return match_counts(feeds.people(spark, folder), feeds.draws(spark, folder))
+    return match_counts(feeds.people(spark, folder), feeds.draws(spark, folder),
+                        sample=token_sample(spark, folder))
 
 
 def lottery_match_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The match count keeping window bounds and the number of real matches."""
-    return match_counts(feeds.people(spark, folder), feeds.draws(spark, folder), keep_window=True)
+    return match_counts(feeds.people(spark, folder), feeds.draws(spark, folder), keep_window=True,
+                        sample=token_sample(spark, folder))
 
 
 PAIR_COLUMNS = ["person_partition", "person_offset", "name", "token", "event_ts_m",
@@ -81,7 +105,8 @@ PAIR_COLUMNS = ["person_partition", "person_offset", "name", "token", "event_ts_
 
 
 def match_pairs(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
-                how: str = "left", hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+                how: str = "left", hot_rows: int | None = DEFAULT_HOT_ROWS,
+                sample: KeySample | None = None) -> DataFrame:
     """Each person message with every matching draw message (or alone, for ``how='left'``)."""
     left = people.select(
         F.col("partition").alias("person_partition"), F.col("offset").alias("person_offset"),
@@ -91,18 +116,19 @@ def match_pairs(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
         "token2", "event_ts")
     pairs = band_join(left, right, left_key="token", right_key="token2",
                       left_ts="event_ts_m", right_ts="event_ts", band_us=band_us, how=how,
-                      hot_rows=hot_rows)
+                      hot_rows=hot_rows, sample=sample)
     return pairs.select(*PAIR_COLUMNS)
 
 
 def match_pairs_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Every person message with each draw within 5 minutes, or alone when none."""
-    return match_pairs(feeds.people(spark, folder), feeds.draws(spark, folder))
+    return match_pairs(feeds.people(spark, folder), feeds.draws(spark, folder),
+                       sample=token_sample(spark, folder))
 
 
 def unmatched_person_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Person messages that found no draw within 5 minutes."""
-    matched = people_with_matches(feeds.people(spark, folder), feeds.draws(spark, folder))
+    matched = _matched(spark, folder)
     return matched.where(F.col("matches") == 0).select(
         "partition", "offset", "name", "token", "event_ts_m")
 
@@ -117,20 +143,20 @@ def _summary(matched: DataFrame) -> list:
 
 def match_rate_by_token(spark: SparkSession, folder: str) -> DataFrame:
     """Per non-NULL token: person messages, those with a match, and matching pairs."""
-    matched = people_with_matches(feeds.people(spark, folder), feeds.draws(spark, folder))
+    matched = _matched(spark, folder)
     return matched.where(F.col("token").isNotNull()).groupBy("token").agg(*_summary(matched))
 
 
 def hourly_match_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour of person event time: messages, matched messages and pairs."""
-    matched = people_with_matches(feeds.people(spark, folder), feeds.draws(spark, folder))
+    matched = _matched(spark, folder)
     return matched.groupBy(bucket_start("event_ts_m", MICROS_PER_HOUR).alias("hour")).agg(
         *_summary(matched))
 
 
 def contacts_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per contact: person messages sent under its handle and how many of them matched."""
-    matched = people_with_matches(feeds.people(spark, folder), feeds.draws(spark, folder))
+    matched = _matched(spark, folder)
     # Aggregate per name first: the join then meets one row per sender, not per message.
     per_name = matched.where(F.col("name").isNotNull()).groupBy("name").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -150,7 +176,8 @@ OFFSET_BIN_SECONDS = 30
 
 def match_offset_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs per 30-second bin of (draw time - person time)."""
-    pairs = match_pairs(feeds.people(spark, folder), feeds.draws(spark, folder), how="inner")
+    pairs = match_pairs(feeds.people(spark, folder), feeds.draws(spark, folder), how="inner",
+                        sample=token_sample(spark, folder))
     d_us = F.unix_micros("event_ts") - F.unix_micros("event_ts_m")
     bin_us = OFFSET_BIN_SECONDS * MICROS_PER_SECOND
     bin_start = (F.floor(d_us / F.lit(bin_us)) * F.lit(OFFSET_BIN_SECONDS)).cast("int")

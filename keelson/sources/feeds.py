@@ -16,6 +16,8 @@ from keelson import fs
 from keelson.functions.payloads import decode_person, decode_token
 
 MESSAGE_ID = ["topic", "partition", "offset"]
+# The envelope columns a decoded message needs.
+MESSAGE_COLUMNS = ["topic", "partition", "offset", "value", "timestamp"]
 
 # The envelope of a message as a broker source delivers it.
 ENVELOPE_SCHEMA = T.StructType(
@@ -42,10 +44,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies are identical, so any one may stand for the message.  The aggregate is a hash
-    aggregate with a map-side partial step: repeated copies collapse before the shuffle.
+    Copies of a message are identical rows, so a plain ``distinct`` over the columns kept
+    gives one row per message id.  Grouping on every column (no aggregate buffers) stays a
+    hash aggregate with a map-side partial step, and because column pruning cannot remove
+    grouping keys, every use of the same feed shares one shuffle (exchange reuse).
     """
-    return feed.dropDuplicates(MESSAGE_ID)
+    return feed.distinct()
 
 
 def person_rows(feed: DataFrame) -> DataFrame:
@@ -72,13 +76,13 @@ def token_rows(feed: DataFrame) -> DataFrame:
 
 def people(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct decoded person messages of the ``person_feed`` table in ``folder``."""
-    feed = read_table(spark, folder, "person_feed").select(*ENVELOPE_SCHEMA.fieldNames())
+    feed = read_table(spark, folder, "person_feed").select(*MESSAGE_COLUMNS)
     return person_rows(distinct_messages(feed))
 
 
 def draws(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct decoded draw messages of the ``token_feed`` table in ``folder``."""
-    feed = read_table(spark, folder, "token_feed").select(*ENVELOPE_SCHEMA.fieldNames())
+    feed = read_table(spark, folder, "token_feed").select(*MESSAGE_COLUMNS)
     return token_rows(distinct_messages(feed))
 
 
