@@ -63,7 +63,7 @@ ROSTER_CLASS_COUNTS_SQL = "SELECT Class, COUNT(*) AS rows FROM roster GROUP BY C
 JSON_LINE_CTES = r"""
 jl AS (
   SELECT path, modified_at, line_no, line,
-         json_valid(line) AND json_type(line) = 'OBJECT' AS is_obj
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_obj
   FROM landing_files
   WHERE regexp_matches(path, '^other-data/[^/]*\.json$') AND line_no > 0
     AND line IS NOT NULL AND trim(line) <> ''
