@@ -47,7 +47,10 @@ def test_boundary_counts(spark):
     p, d = _frames(spark, PEOPLE, DRAWS)
     rows = match_counts(p, d, keep_window=True).collect()
     got = {(r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start, r.name, r.token): (r["count"], r.matches) for r in rows}
-    key = lambda h, m, n, t: (dt.datetime(2024, 1, 1, h, m), n, t)
+
+    def key(h, m, n, t):
+        return (dt.datetime(2024, 1, 1, h, m), n, t)
+
     assert got[key(12, 0, "ann", 1)] == (4, 4)
     assert got[key(12, 2, "ann", 1)] == (2, 2)
     assert got[key(12, 0, "bob", 2)] == (1, 0)
