@@ -62,24 +62,24 @@ def payload_problem(value: Column | str, required: tuple[str, ...]) -> Column:
 
     ``required`` lists the fields that must be present and non-null; ``token`` must be a JSON
     integer within 32 bits and ``name`` a JSON string or number.  Reasons are tested in the
-    order of :data:`REASONS`.
+    order of :data:`REASONS`.  The payload is parsed once, into a variant: an integer literal
+    becomes an integer type there, while ``7.0`` or ``1e2`` become decimals or doubles.
     """
     raw = F.col(value) if isinstance(value, str) else value
-    text = payload_text(raw)
-    variant = F.try_parse_json(text)
+    variant = F.try_parse_json(payload_text(raw))
     kind = F.schema_of_variant(variant)
-    # Fields read as text tell presence (JSON null and absence both give NULL).
-    as_text = F.from_json(text, ", ".join(f"`{f}` string" for f in required), _JSON_OPTIONS)
     missing = F.lit(False)
-    for field in required:
-        missing = missing | as_text.getField(field).isNull()
     bad = F.lit(False)
-    if "token" in required:
-        as_int = F.from_json(text, "token int", _JSON_OPTIONS).getField("token")
-        bad = bad | as_int.isNull()
-    if "name" in required:
-        name_kind = F.schema_of_variant(F.variant_get(variant, "$.name", "variant"))
-        bad = bad | ~((name_kind == F.lit("STRING")) | name_kind.rlike(_NUMBER_TYPE))
+    for field in required:
+        v = F.variant_get(variant, f"$.{field}", "variant")
+        missing = missing | v.isNull() | F.is_variant_null(v)
+        field_kind = F.schema_of_variant(v)
+        if field == "token":
+            as_long = F.try_variant_get(variant, "$.token", "bigint")
+            bad = bad | ~(field_kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+                          & as_long.between(-(2 ** 31), 2 ** 31 - 1))
+        elif field == "name":
+            bad = bad | ~((field_kind == F.lit("STRING")) | field_kind.rlike(_NUMBER_TYPE))
     return (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit(NULL_VALUE))
         .when(variant.isNull(), F.lit(NOT_JSON))
