@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feed queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the feed queries return.
 
 Tests run these over the same Parquet tables, registered as views under their table names,
 and compare them with the Spark jobs.  The common table expressions spell out the payload

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the matching queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the matching queries return.
 
 Written the plain way, as a band join on token and time, so it checks the bucketed Spark
 plans against an independent formulation.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the roster table jobs and the landed-file scans."""
+"""Expected-result SQL (DuckDB dialect) for the roster table jobs and the landed-file scans."""
 
 # Versions of the roster table: 0 as given, 1 with Class 8 set to 10, 2 with the change set
 # merged (newest change per non-NULL Name; NULL-Name changes insert).

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bounded runs of the streaming jobs.
+"""Expected-result SQL (DuckDB dialect) for the bounded runs of the streaming jobs.
 
 A streaming job run to the end of its input must give what the batch formulation gives.
 """

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL as bags of rows."""
+"""Comparing Spark results with DuckDB expected-result SQL as bags of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feed checks and matching queries against their reference SQL on whole tables."""
+"""Feed checks and matching queries against their expected-result SQL on whole tables."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale, sf001, odd):
+def test_matches_expected_sql(spark, query, sql, scale, sf001, odd):
     folder = sf001 if scale == "sf0.01" else odd
     n = assert_same_bag(query(spark, folder), duck(folder), sql)
     assert n > 0

@@ -1,4 +1,4 @@
-"""Versioned roster tables and landed-file scans against reference SQL and hand checks."""
+"""Versioned roster tables and landed-file scans against expected-result SQL and hand checks."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale, sf001, odd):
+def test_matches_expected_sql(spark, query, sql, scale, sf001, odd):
     folder = sf001 if scale == "sf0.01" else odd
     assert_same_bag(query(spark, folder), duck(folder), sql)
 
