@@ -16,6 +16,7 @@ from keelson.functions.payloads import (
 )
 from keelson.functions.timebuckets import MICROS_PER_MINUTE, utc_hour
 from keelson.operators import ordered
+from keelson.session import run_folder
 from keelson.sources import feeds
 
 PERSON_TOPIC_TABLE = "person_feed"
@@ -71,15 +72,15 @@ def malformed_payload_quarantine(spark: SparkSession, folder: str,
                                  quarantine_path: str | None = None) -> DataFrame:
     """Messages of both topics whose payload fails its schema, with the first reason.
 
-    When ``quarantine_path`` is given the quarantine rows are also written there as a
-    Parquet table, and the frame returned reads that table back.
+    The quarantine rows are written as a Parquet table at ``quarantine_path`` (a fresh run
+    folder by default) and the frame returned reads that table back.  Downstream jobs take
+    the passing messages from :func:`valid_person_messages` and :func:`valid_draw_messages`.
     """
     bad = _reasoned(spark, folder).where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason")
-    if quarantine_path is None:
-        return bad
-    bad.write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    path = quarantine_path or run_folder(spark, "quarantine")
+    bad.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def valid_person_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +91,13 @@ def valid_person_messages(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.person_rows(good)
 
 
+def valid_draw_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct draw messages that pass validation, decoded."""
+    raw = feeds.distinct_messages(feeds.read_table(spark, folder, DRAW_TOPIC_TABLE))
+    _, good = split_valid(raw, TOKEN_REQUIRED)
+    return feeds.token_rows(good)
+
+
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of offsets absent from each topic partition, between its first and last offset."""
     present = _both_feeds(spark, folder, ["topic", "partition", "offset"]).distinct()
@@ -128,12 +136,10 @@ def feed_quality_hourly(spark: SparkSession, folder: str) -> DataFrame:
     per_msg = []
     for table, required in ((PERSON_TOPIC_TABLE, PERSON_REQUIRED), (DRAW_TOPIC_TABLE, TOKEN_REQUIRED)):
         raw = feeds.read_table(spark, folder, table).select(*cols)
-        # Copies are identical, so any copy's payload and time describe the message.
-        msg = raw.groupBy(*feeds.MESSAGE_ID).agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("value").alias("value"),
-            F.first("timestamp").alias("timestamp"),
-        ).withColumn("bad", payload_problem("value", required).isNotNull())
+        # Copies are identical rows, so grouping on all kept columns gives one group per
+        # message (a hash aggregate: only a count buffer).
+        msg = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+            "bad", payload_problem("value", required).isNotNull())
         per_msg.append(msg.drop("value"))
     msgs = per_msg[0].unionByName(per_msg[1])
     return (
