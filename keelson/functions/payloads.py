@@ -57,16 +57,7 @@ def decode_token(value: Column | str = "value") -> Column:
     return parse_payload(value, TOKEN_PAYLOAD).getField("token")
 
 
-def payload_problem(value: Column | str, required: tuple[str, ...]) -> Column:
-    """Why a payload fails validation, or NULL when it passes.
-
-    ``required`` lists the fields that must be present and non-null; ``token`` must be a JSON
-    integer within 32 bits and ``name`` a JSON string or number.  Reasons are tested in the
-    order of :data:`REASONS`.  The payload is parsed once, into a variant: an integer literal
-    becomes an integer type there, while ``7.0`` or ``1e2`` become decimals or doubles.
-    """
-    raw = F.col(value) if isinstance(value, str) else value
-    variant = F.try_parse_json(payload_text(raw))
+def _problem_of(variant: Column, required: tuple[str, ...]) -> Column:
     kind = F.schema_of_variant(variant)
     missing = F.lit(False)
     bad = F.lit(False)
@@ -81,13 +72,30 @@ def payload_problem(value: Column | str, required: tuple[str, ...]) -> Column:
         elif field == "name":
             bad = bad | ~((field_kind == F.lit("STRING")) | field_kind.rlike(_NUMBER_TYPE))
     return (
-        F.when(raw.isNull() | (F.length(raw) == 0), F.lit(NULL_VALUE))
-        .when(variant.isNull(), F.lit(NOT_JSON))
+        F.when(variant.isNull(), F.lit(NOT_JSON))
         .when(~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
         .when(missing, F.lit(MISSING_FIELD))
         .when(bad, F.lit(BAD_TYPE))
     )
 
 
+def payload_problem(value: Column | str, required: tuple[str, ...]) -> Column:
+    """Why a payload fails validation, or NULL when it passes.
+
+    ``required`` lists the fields that must be present and non-null; ``token`` must be a JSON
+    integer within 32 bits and ``name`` a JSON string or number.  Reasons are tested in the
+    order of :data:`REASONS`.  The payload is parsed into a variant: an integer literal
+    becomes an integer type there, while ``7.0`` or ``1e2`` become decimals or doubles.
+
+    The rules look at the variant many times.  It is bound once per row through a
+    one-element ``transform``, so each payload is parsed once even where the optimizer moves
+    the expression into a filter (for example below a de-duplication, into the scan).
+    """
+    raw = F.col(value) if isinstance(value, str) else value
+    checked = F.transform(F.array(F.try_parse_json(payload_text(raw))),
+                          lambda v: _problem_of(v, required))[0]
+    return F.when(raw.isNull() | (F.length(raw) == 0), F.lit(NULL_VALUE)).otherwise(checked)
+
+
 PERSON_REQUIRED = ("name", "token")
 TOKEN_REQUIRED = ("token",)
