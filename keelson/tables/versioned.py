@@ -421,24 +421,41 @@ class VersionedTable:
         return self.spark.createDataFrame(removable, "path string, size long")
 
 
+def _order_proxy(df: DataFrame, name: str) -> Column:
+    """A number that orders like the column: the value for numbers, microseconds for times,
+    and the first seven bytes (right-padded) for strings and binaries."""
+    col = F.col(f"`{name}`")
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(col.cast("timestamp")).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col).cast("double")
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        prefix = F.rpad(F.hex(F.substring(col.cast("binary"), 1, 7)), 14, "0")
+        return F.conv(prefix, 16, 10).cast("double")
+    return col.cast("double")
+
+
 def zorder_value(df: DataFrame, columns: list[str], bits: int = 10) -> Column:
     """A Morton (Z-order) value over ``columns``.
 
-    Each column maps to a bucket in ``[0, 2**bits)`` by its approximate quantiles (a few
-    numbers per column reach the driver), and the buckets' bits are interleaved.
+    Each column maps to a bucket in ``[0, 2**bits)`` by approximate quantiles of an
+    order-preserving number (a few numbers per column reach the driver), and the buckets'
+    bits are interleaved.
     """
     n = 1 << bits
     probs = [i / n for i in range(1, n)]
     buckets = []
     for name in columns:
-        bounds = sorted(set(b for b in df.approxQuantile(name, probs, 0.001) if b is not None))
-        col = F.col(f"`{name}`")
+        proxy = _order_proxy(df, name)
+        bounds = sorted(set(b for b in df.select(proxy.alias("__p")).approxQuantile("__p", probs, 0.001)
+                            if b is not None))
         if not bounds:
-            buckets.append(F.lit(0))
+            buckets.append(F.lit(0).cast("long"))
             continue
         arr = F.array(*[F.lit(b) for b in bounds])
         # Number of boundaries strictly below the value: its bucket.
-        pos = F.size(F.filter(arr, lambda b: b < col))
+        pos = F.size(F.filter(arr, lambda b: b < proxy))
         buckets.append(F.coalesce(pos, F.lit(0)).cast("long"))
     z = F.lit(0).cast("long")
     k = len(columns)
