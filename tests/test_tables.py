@@ -186,3 +186,20 @@ def test_json_schema_drift_equals_python_json(spark, sf001):
     got = {(r.path, r.field, r.json_type): r.lines
            for r in landing.json_schema_drift_report(spark, sf001).collect()}
     assert got == want
+
+
+def test_external_copy_files_outlive_the_table(spark, sf001):
+    loc = run_folder(spark, "t-ext-drop")
+    ns = "copy_ns_drop"
+    roster.roster_external_copy(spark, sf001, namespace=ns, location=loc).count()
+    spark.sql(f"DROP TABLE {ns}.roster_copy")
+    assert spark.read.parquet(loc).count() == roster.roster(spark, sf001).count()
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_json_convert_refuses_an_existing_table(spark, sf001):
+    root = run_folder(spark, "t-json-twice")
+    roster.json_to_table_convert(spark, sf001, root=root)
+    with pytest.raises(TableExistsError):
+        roster.json_to_table_convert(spark, sf001, root=root)
+    assert VersionedTable(spark, root).history().first().operation == "WRITE"
