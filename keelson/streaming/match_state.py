@@ -3,15 +3,17 @@
 The stream-stream join builds every (person, draw) pair within the band before the count.
 Here both streams go into one keyed state instead:
 
-* a person row belongs to bucket ``floor(ts / W)`` of its token, a draw to every bucket a
-  person within the band can fall in (as in the batch operator);
+* a person row belongs to bucket ``floor(ts / W)``, a draw to every bucket a person within
+  the band can fall in (as in the batch operator); tokens are hashed into a fixed number of
+  groups, and the key is (token group, bucket);
 * ``W`` is a multiple of the window length, so each window lies inside one bucket and its
   counts can be finished inside the key;
 * per key the state keeps the pending person rows and the draw times; a window is final once
   the watermark passes its end plus the band (no draw that could still match can arrive
   without being late);
-* final persons get their matches by binary search over the sorted draw times (numpy), and
-  each final window emits one row per name: ``count`` = sum of ``max(matches, 1)``.
+* final persons get their matches by binary search over the draws sorted by (token, time)
+  (numpy), and each final window emits one row per name and token: ``count`` = sum of
+  ``max(matches, 1)``.
 
 Draw times leave the state once no pending or future person can reach them.  An event-time
 timeout revisits a key when its earliest window can close, so the last windows are emitted
@@ -31,63 +33,85 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keelson.functions.timebuckets import MICROS_PER_MINUTE
 
 OUTPUT_SCHEMA = "name string, token int, count long"
-STATE_SCHEMA = ("p_ts array<long>, p_win array<long>, p_name array<string>, "
-                "p_name_null array<boolean>, d_ts array<long>")
+STATE_SCHEMA = ("p_tok array<int>, p_ts array<long>, p_win array<long>, p_name array<string>, "
+                "d_tok array<int>, d_ts array<long>")
+# Key time span: at least an hour, so a micro-batch touches few keys per token group.
+MIN_KEY_SPAN_US = 60 * MICROS_PER_MINUTE
 
 
-def bucket_width(band_us: int, window_us: int) -> int:
-    """The smallest multiple of the window length that is at least twice the band."""
-    return max(1, -(-2 * band_us // window_us)) * window_us
+def bucket_width(band_us: int, window_us: int, at_least: int = 0) -> int:
+    """The smallest multiple of the window length that is at least twice the band (and at
+    least ``at_least``)."""
+    need = max(2 * band_us, at_least, 1)
+    return -(-need // window_us) * window_us
 
 
-def _counter(band_us: int, window_us: int):
+def _counter(band_us: int, window_us: int, width: int):
+    span = width + 2 * band_us + 1
+
     def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        token = key[0]
+        base = int(key[1]) * width - band_us
         if state.exists:
-            p_ts, p_win, p_name, p_null, d_ts = (list(x) for x in state.get)
+            p_tok, p_ts, p_win, p_name, d_tok, d_ts = (list(x) for x in state.get)
         else:
-            p_ts, p_win, p_name, p_null, d_ts = [], [], [], [], []
+            p_tok, p_ts, p_win, p_name, d_tok, d_ts = [], [], [], [], [], []
         for pdf in batches:
             people = pdf[pdf["is_draw"] == 0]
+            draws_in = pdf[pdf["is_draw"] == 1]
+            p_tok += people["k"].tolist()
             p_ts += people["ts_us"].astype("int64").tolist()
             p_win += people["win_us"].astype("int64").tolist()
-            p_null += people["name"].isna().tolist()
-            p_name += people["name"].fillna("").tolist()
-            d_ts += pdf.loc[pdf["is_draw"] == 1, "ts_us"].astype("int64").tolist()
+            p_name += people["name"].tolist()
+            d_tok += draws_in["k"].astype("int64").tolist()
+            d_ts += draws_in["ts_us"].astype("int64").tolist()
         wm = state.getCurrentWatermarkMs() * 1000
-        draws = np.sort(np.asarray(d_ts, dtype="int64"))
+        ptok = pd.array([None if t is None or t != t else int(t) for t in p_tok], dtype="Int64")
         pts = np.asarray(p_ts, dtype="int64")
         wins = np.asarray(p_win, dtype="int64")
+        dtok = np.asarray(d_tok, dtype="int64")
+        dts = np.asarray(d_ts, dtype="int64")
         final = wins + window_us + band_us <= wm
         out = []
         if final.any():
+            codes_d, uniques = pd.factorize(dtok)
+            dkey = np.sort(codes_d.astype("int64") * span + (dts - base))
+            ftok = ptok[final]
+            codes_p = pd.Index(uniques).get_indexer(ftok.to_numpy(dtype="float64", na_value=np.nan))
             fts = pts[final]
-            matches = (np.searchsorted(draws, fts + band_us, side="right")
-                       - np.searchsorted(draws, fts - band_us, side="left"))
-            names = pd.Series(np.asarray(p_name, dtype=object)[final])
-            nulls = np.asarray(p_null, dtype=bool)[final]
-            names[nulls] = None
-            done = pd.DataFrame({"win": wins[final], "name": names, "c": np.maximum(matches, 1)})
-            grouped = done.groupby(["win", "name"], dropna=False, sort=False)["c"].sum().reset_index()
+            lo = codes_p * span + (fts - band_us - base)
+            hi = codes_p * span + (fts + band_us - base)
+            matches = np.searchsorted(dkey, hi, side="right") - np.searchsorted(dkey, lo, side="left")
+            matches[codes_p < 0] = 0
+            done = pd.DataFrame({
+                "win": wins[final],
+                "name": pd.Series(np.asarray(p_name, dtype=object)[final], dtype=object),
+                "token": ftok,
+                "c": np.maximum(matches, 1),
+            })
+            grouped = done.groupby(["win", "name", "token"], dropna=False, sort=False)["c"].sum().reset_index()
             out.append(pd.DataFrame({
                 "name": grouped["name"].astype(object).where(grouped["name"].notna(), None),
-                "token": pd.Series([token] * len(grouped), dtype="Int32"),
+                "token": grouped["token"].astype("Int32"),
                 "count": grouped["c"].astype("int64"),
             }))
         keep = ~final
         pts, wins = pts[keep], wins[keep]
+        ptok = ptok[keep]
         p_name = [n for n, k in zip(p_name, keep) if k]
-        p_null = [n for n, k in zip(p_null, keep) if k]
         # A draw is still needed while a pending or a future person (time >= watermark) can
         # lie within the band of it.
         horizon = min(int(pts.min()) if len(pts) else wm, wm) - band_us
-        draws = draws[draws >= horizon]
-        if len(pts) or len(draws):
-            state.update((pts.tolist(), wins.tolist(), p_name, p_null, draws.tolist()))
+        dkeep = dts >= horizon
+        dts, dtok = dts[dkeep], dtok[dkeep]
+        if len(pts) or len(dts):
+            state.update((
+                [None if pd.isna(t) else int(t) for t in ptok], pts.tolist(), wins.tolist(), p_name,
+                dtok.tolist(), dts.tolist(),
+            ))
             if len(pts):
                 next_close = int(wins.min()) + window_us + band_us
             else:
-                next_close = int(draws.max()) + band_us + 1
+                next_close = int(dts.max()) + band_us + 1
             state.setTimeoutTimestamp(max(next_close // 1000 + 1, wm // 1000 + 1))
         else:
             state.remove()
@@ -96,16 +120,22 @@ def _counter(band_us: int, window_us: int):
     return count
 
 
-def match_count_state(people: DataFrame, draws: DataFrame, band_us: int, window_us: int) -> DataFrame:
+def match_count_state(people: DataFrame, draws: DataFrame, band_us: int, window_us: int,
+                      token_groups: int | None = None) -> DataFrame:
     """Joined-row counts per window, name and token from two watermarked streams.
 
     ``people`` has name, token, event_ts_m and ``draws`` token2, event_ts, each with its
-    watermark set.  Output rows (name, token, count) are final when emitted (append mode).
+    watermark set.  Keys are (hash group of the token, time bucket): ``token_groups`` hash
+    groups (the default parallelism by default) share one state each, matched per token
+    inside with a sort, so each micro-batch calls the counting function for only a few keys.
+    Output rows (name, token, count) are final when emitted (append mode).
     """
-    width = bucket_width(band_us, window_us)
+    groups = token_groups or people.sparkSession.sparkContext.defaultParallelism
+    width = bucket_width(band_us, window_us, MIN_KEY_SPAN_US)
     p_us = F.unix_micros("event_ts_m")
     left = people.select(
         F.col("token").alias("k"),
+        F.pmod(F.xxhash64("token"), F.lit(groups)).alias("g"),
         F.floor(p_us / F.lit(width)).cast("long").alias("bucket"),
         F.lit(0).alias("is_draw"),
         p_us.alias("ts_us"),
@@ -118,6 +148,7 @@ def match_count_state(people: DataFrame, draws: DataFrame, band_us: int, window_
     last = F.floor((d_us + F.lit(band_us)) / F.lit(width)).cast("long")
     right = draws.where(F.col("token2").isNotNull()).select(
         F.col("token2").alias("k"),
+        F.pmod(F.xxhash64("token2"), F.lit(groups)).alias("g"),
         F.explode(F.sequence(first, last)).alias("bucket"),
         F.lit(1).alias("is_draw"),
         d_us.alias("ts_us"),
@@ -128,10 +159,7 @@ def match_count_state(people: DataFrame, draws: DataFrame, band_us: int, window_
     # The event-time column carries the watermark into the operator; the counting itself
     # works on microseconds.
     both = left.unionByName(right)
-    return both.groupBy("k", "bucket").applyInPandasWithState(
-        _counter(band_us, window_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+    return both.groupBy("g", "bucket").applyInPandasWithState(
+        _counter(band_us, window_us, width), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-
-
-DEFAULT_WINDOW_US = 2 * MICROS_PER_MINUTE
