@@ -147,3 +147,15 @@ SELECT name, token, event_ts_m FROM people ORDER BY event_ts_m DESC
 TOKEN_FEED_LATEST_FIRST_SQL = "WITH " + DECODED_CTES + """
 SELECT token2, event_ts FROM draws ORDER BY event_ts DESC
 """
+
+VALID_PERSON_MESSAGES_SQL = "WITH " + REASONED_CTES + """
+SELECT p.topic, p.partition, p."offset", p.name, p.token, p.event_ts_m
+FROM people p JOIN reasoned r USING (topic, partition, "offset")
+WHERE r.reason IS NULL
+"""
+
+VALID_DRAW_MESSAGES_SQL = "WITH " + REASONED_CTES + """
+SELECT d.topic, d.partition, d."offset", d.token2, d.event_ts
+FROM draws d JOIN reasoned r USING (topic, partition, "offset")
+WHERE r.reason IS NULL
+"""

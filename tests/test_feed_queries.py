@@ -12,6 +12,8 @@ CASES = [
     (feed_checks.decode_token_messages, feed_sql.DECODE_TOKEN_MESSAGES_SQL),
     (feed_checks.feed_redelivered_messages, feed_sql.FEED_REDELIVERED_MESSAGES_SQL),
     (feed_checks.malformed_payload_quarantine, feed_sql.MALFORMED_PAYLOAD_QUARANTINE_SQL),
+    (feed_checks.valid_person_messages, feed_sql.VALID_PERSON_MESSAGES_SQL),
+    (feed_checks.valid_draw_messages, feed_sql.VALID_DRAW_MESSAGES_SQL),
     (feed_checks.offset_gap_report, feed_sql.OFFSET_GAP_REPORT_SQL),
     (feed_checks.late_arrival_profile, feed_sql.LATE_ARRIVAL_PROFILE_SQL),
     (feed_checks.feed_quality_hourly, feed_sql.FEED_QUALITY_HOURLY_SQL),

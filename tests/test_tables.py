@@ -164,12 +164,14 @@ def test_csv_glob_scan_equals_python_csv(spark, scale, sf001, odd):
     assert got == want
 
 
-def test_json_schema_drift_equals_python_json(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_schema_drift_equals_python_json(spark, scale, sf001, odd):
     import duckdb
 
+    folder = sf001 if scale == "sf0.01" else odd
     rows = duckdb.connect().execute(
         "SELECT path, line FROM read_parquet(?) WHERE regexp_matches(path, '^other-data/[^/]*\\.json$') "
-        "AND line IS NOT NULL", [os.path.join(sf001, "landing_files.parquet")]).fetchall()
+        "AND line IS NOT NULL", [os.path.join(folder, "landing_files.parquet")]).fetchall()
     want = {}
     names = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object",
              int: "integer", float: "number"}
@@ -184,7 +186,7 @@ def test_json_schema_drift_equals_python_json(spark, sf001):
             key = (path, k, names[type(v)])
             want[key] = want.get(key, 0) + 1
     got = {(r.path, r.field, r.json_type): r.lines
-           for r in landing.json_schema_drift_report(spark, sf001).collect()}
+           for r in landing.json_schema_drift_report(spark, folder).collect()}
     assert got == want
 
 
