@@ -124,3 +124,45 @@ WITH exp AS (
 SELECT batch_id, CAST(COUNT(*) AS INTEGER) AS files, COUNT(DISTINCT body) = 1 AS same_content
 FROM files GROUP BY batch_id HAVING COUNT(*) > 1
 """
+
+# Raw CSV lines split into fields: a quoted run ("" for a quote) or a run without commas.
+CSV_FIELD_CTES = r"""
+cl AS (
+  SELECT path, line_no, regexp_replace(line, '\r$', '') AS body
+  FROM landing_files
+  WHERE regexp_matches(path, '^other-data/[^/]*\.csv$') AND line_no > 0 AND line IS NOT NULL
+),
+cf AS (
+  SELECT path, line_no,
+         regexp_extract_all(body, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+  FROM cl
+)
+"""
+CSV_GLOB_SCAN_SQL = "WITH " + CSV_FIELD_CTES + r"""
+SELECT path, line_no, CAST(i - 1 AS INTEGER) AS field_no,
+  CASE WHEN f = '' THEN NULL
+       WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+         THEN replace(f[2:length(f) - 1], '""', '"')
+       ELSE f END AS value
+FROM (SELECT path, line_no, unnest(fields) AS f, generate_subscripts(fields, 1) AS i FROM cf)
+"""
+CSV_WIDTH_PROFILE_SQL = "WITH " + CSV_FIELD_CTES + """
+SELECT path, CAST(len(fields) AS INTEGER) AS width, COUNT(*) AS lines FROM cf GROUP BY ALL
+"""
+
+JSON_SCHEMA_DRIFT_REPORT_SQL = r"""
+WITH objs AS (
+  SELECT path, line_no, line FROM landing_files
+  WHERE regexp_matches(path, '^other-data/[^/]*\.json$') AND line IS NOT NULL
+    AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+), kv AS (
+  SELECT path, line_no, line, unnest(json_keys(line)) AS field FROM objs
+)
+SELECT path, field,
+  CASE json_type(line, '$."' || field || '"')
+       WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+       WHEN 'HUGEINT' THEN 'integer' WHEN 'DOUBLE' THEN 'number' WHEN 'BOOLEAN' THEN 'boolean'
+       WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' END AS json_type,
+  COUNT(DISTINCT line_no) AS lines
+FROM kv GROUP BY ALL
+"""

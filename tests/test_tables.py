@@ -42,6 +42,9 @@ CASES = [
     (landing.json_glob_scan, roster_sql.JSON_GLOB_SCAN_SQL),
     (landing.landing_file_inventory, roster_sql.LANDING_FILE_INVENTORY_SQL),
     (landing.lottery_retried_batches, roster_sql.LOTTERY_RETRIED_BATCHES_SQL),
+    (landing.csv_glob_scan, roster_sql.CSV_GLOB_SCAN_SQL),
+    (landing.csv_width_profile, roster_sql.CSV_WIDTH_PROFILE_SQL),
+    (landing.json_schema_drift_report, roster_sql.JSON_SCHEMA_DRIFT_REPORT_SQL),
 ]
 
 
