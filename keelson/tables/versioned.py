@@ -297,22 +297,31 @@ class VersionedTable:
             t = F.col(f"__s_{k}").isNotNull()
             key_ok = t if key_ok is None else key_ok & t
         keyed_src = src.where(key_ok)
-        if check_unique:
-            dup = keyed_src.groupBy(*[f"__s_{k}" for k in on]).count().where(F.col("count") > 1)
-            tgt_keys = self._read_files(c.files, c.schema).select(*[F.col(f"`{k}`").alias(f"__s_{k}") for k in on])
-            if dup.join(tgt_keys, on=[f"__s_{k}" for k in on], how="left_semi").limit(1).count() > 0:
-                raise AmbiguousMergeError("several source rows match the same target row")
+        # One scan of the target's key columns finds the files holding a matching row.  Every
+        # later step reads only those files: a key that matches lies in one of them.
         scan = self._scan_with_file(c)
         cond = None
         for k in on:
             t = scan[f"`{k}`"] == keyed_src[f"__s_{k}"]
             cond = t if cond is None else cond & t
         touched = self._touched_files(scan.join(keyed_src, cond, "left_semi"))
+        touched_q = {fs.qualify(self.spark, t) for t in touched}
+        touched_entries = [f for f in c.files if fs.qualify(self.spark, f["path"]) in touched_q]
+        part = self._read_files(touched_entries, c.schema)
+        part_keys = part.select(*[F.col(f"`{k}`").alias(f"__t_{k}") for k in on]).where(
+            " AND ".join(f"__t_{k} IS NOT NULL" for k in on))
+        if check_unique and touched_entries:
+            dup = keyed_src.groupBy(*[f"__s_{k}" for k in on]).count().where(F.col("count") > 1)
+            dup_cond = None
+            for k in on:
+                t = dup[f"__s_{k}"] == part_keys[f"__t_{k}"]
+                dup_cond = t if dup_cond is None else dup_cond & t
+            if dup.join(part_keys, dup_cond, "left_semi").limit(1).count() > 0:
+                raise AmbiguousMergeError("several source rows match the same target row")
         params = {"predicate": " AND ".join(f"t.{k} = s.{k}" for k in on), **(commit_parameters or {})}
         # Rewritten files: every row of a touched file, matched ones updated.
-        part = self._scan_with_file(c).where(F.col("__file").isin(sorted(touched))) if touched else None
         rewritten = None
-        if part is not None:
+        if touched_entries:
             cond2 = None
             for k in on:
                 t = part[f"`{k}`"] == keyed_src[f"__s_{k}"]
@@ -329,14 +338,14 @@ class VersionedTable:
             rewritten = joined.select(*exprs)
         inserted = None
         if insert is not None:
-            tgt = self._read_files(c.files, c.schema)
-            tkeys = tgt.select(*[F.col(f"`{k}`").alias(f"__t_{k}") for k in on]).where(
-                " AND ".join(f"__t_{k} IS NOT NULL" for k in on))
-            anti_cond = None
-            for k in on:
-                t = src[f"__s_{k}"] == tkeys[f"__t_{k}"]
-                anti_cond = t if anti_cond is None else anti_cond & t
-            new_rows = src.join(tkeys, anti_cond, "left_anti")
+            if touched_entries:
+                anti_cond = None
+                for k in on:
+                    t = src[f"__s_{k}"] == part_keys[f"__t_{k}"]
+                    anti_cond = t if anti_cond is None else anti_cond & t
+                new_rows = src.join(part_keys, anti_cond, "left_anti")
+            else:
+                new_rows = src
             inserted = new_rows.select(*[
                 (F.col(f"__s_{insert[f.name]}").cast(f.dataType) if f.name in insert
                  else F.lit(None).cast(f.dataType)).alias(f.name)
