@@ -43,11 +43,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs_and_path(spark, path)
-    fs.mkdirs(jpath)
-
-
 def list_dir(spark: SparkSession, path: str) -> list[FileStatus]:
     """Entries directly inside ``path``; empty when it does not exist."""
     fs, jpath = _fs_and_path(spark, path)

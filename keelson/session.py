@@ -1,7 +1,7 @@
 """Session helpers: the shared scratch location and run-scoped folder names.
 
 Jobs that need durable intermediate state (stream checkpoints, versioned tables built for a
-query, lineage cuts) place it under the cluster's checkpoint folder, read from the session
+query, staged batches) place it under the cluster's checkpoint folder, read from the session
 (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Nothing is written to a
 machine-local temporary folder, so every executor and a restarted driver see the same files.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class ScratchNotConfigured(RuntimeError):
@@ -49,13 +49,3 @@ def run_folder(spark: SparkSession, label: str) -> str:
     and repeated runs apart, so no run ever has to clear another run's files.
     """
     return f"{checkpoint_root(spark)}/keelson/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the re-read frame.
-
-    Used where a plan is reused by several actions and recomputing it would repeat a
-    shuffle; the checkpoint survives the loss of the executors that computed it.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -163,7 +163,7 @@ class VersionedTable:
         base = f"{self.root}/{DATA}/"
         rel = []
         for f in c.files:
-            p = fs.qualify(self.spark, f["path"])
+            p = f["path"]
             if not p.startswith(base):
                 raise ValueError(f"{p} lies outside {base}")
             rel.append(p[len(base):])
@@ -235,7 +235,8 @@ class VersionedTable:
     def _rewrite(self, c: Commit, touched: set[str], rewritten: DataFrame, inserted: DataFrame | None,
                  operation: str, parameters: dict) -> Commit:
         touched_q = {fs.qualify(self.spark, t) for t in touched}
-        keep = [f for f in c.files if fs.qualify(self.spark, f["path"]) not in touched_q]
+        # Commit paths are already qualified (they come from listings of the qualified root).
+        keep = [f for f in c.files if f["path"] not in touched_q]
         obs = Observation(f"rewritten_{uuid.uuid4().hex[:8]}")
         new_data = rewritten.observe(obs, F.count(F.lit(1)).alias("rows"))
         if inserted is not None:
@@ -306,7 +307,7 @@ class VersionedTable:
             cond = t if cond is None else cond & t
         touched = self._touched_files(scan.join(keyed_src, cond, "left_semi"))
         touched_q = {fs.qualify(self.spark, t) for t in touched}
-        touched_entries = [f for f in c.files if fs.qualify(self.spark, f["path"]) in touched_q]
+        touched_entries = [f for f in c.files if f["path"] in touched_q]
         part = self._read_files(touched_entries, c.schema)
         part_keys = part.select(*[F.col(f"`{k}`").alias(f"__t_{k}") for k in on]).where(
             " AND ".join(f"__t_{k} IS NOT NULL" for k in on))
@@ -407,11 +408,11 @@ class VersionedTable:
         for i, v in enumerate(versions):
             c = self.commit(v)
             if i == len(versions) - 1:
-                needed.update(fs.qualify(self.spark, f["path"]) for f in c.files)
+                needed.update(f["path"] for f in c.files)
                 continue
             superseded = dt.datetime.fromisoformat(self.commit(versions[i + 1]).committed_at)
             if superseded >= horizon:
-                needed.update(fs.qualify(self.spark, f["path"]) for f in c.files)
+                needed.update(f["path"] for f in c.files)
         data_root = f"{self.root}/{DATA}"
         removable = []
         for folder in fs.list_dir(self.spark, data_root):
@@ -420,7 +421,7 @@ class VersionedTable:
             for st in fs.list_dir(self.spark, folder.path):
                 if st.is_dir or not st.path.rsplit("/", 1)[-1].startswith("part-"):
                     continue
-                p = fs.qualify(self.spark, st.path)
+                p = st.path
                 written = dt.datetime.fromtimestamp(st.modified_ms / 1000, dt.timezone.utc)
                 if p not in needed and p.startswith(data_root + "/") and written < now:
                     removable.append((p, st.size))
