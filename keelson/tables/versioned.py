@@ -36,6 +36,8 @@ LOG = "_log"
 DATA = "data"
 DEFAULT_RETENTION_HOURS = 7 * 24
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Largest number of merge keys turned into an IN filter on the target scan.
+IN_LIST_LIMIT = 10_000
 
 
 class TableExistsError(RuntimeError):
@@ -301,6 +303,13 @@ class VersionedTable:
         # One scan of the target's key columns finds the files holding a matching row.  Every
         # later step reads only those files: a key that matches lies in one of them.
         scan = self._scan_with_file(c)
+        if len(on) == 1:
+            # A small change set also becomes an IN filter that reaches the Parquet reader,
+            # whose row-group statistics then skip data of a table clustered by the key.
+            # Only a source proven to hold at most IN_LIST_LIMIT keys is collected.
+            few = keyed_src.select(f"__s_{on[0]}").distinct().limit(IN_LIST_LIMIT + 1).collect()
+            if len(few) <= IN_LIST_LIMIT:
+                scan = scan.where(F.col(f"`{on[0]}`").isin([r[0] for r in few]))
         cond = None
         for k in on:
             t = scan[f"`{k}`"] == keyed_src[f"__s_{k}"]
