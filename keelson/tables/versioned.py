@@ -37,7 +37,7 @@ DATA = "data"
 DEFAULT_RETENTION_HOURS = 7 * 24
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Largest number of merge keys turned into an IN filter on the target scan.
-IN_LIST_LIMIT = 10_000
+IN_LIST_LIMIT = 1_000
 
 
 class TableExistsError(RuntimeError):
