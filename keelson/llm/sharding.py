@@ -51,11 +51,16 @@ def range_of(key: Column, bounds: list[int]) -> Column:
         return F.lit(0)
     values = F.array(*map(F.lit, bounds))
     steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(values, at + step - 1) <= key, at + step).otherwise(at),
-    )
+
+    # The key travels in the running value: a filter that Spark derives from a join must see it
+    # outside the lambda function.
+    def next_step(now: Column, step: Column) -> Column:
+        further = F.get(values, now["at"] + step - 1) <= now["key"]
+        at = F.when(further, now["at"] + step).otherwise(now["at"])
+        return F.struct(at.alias("at"), now["key"].alias("key"))
+
+    start = F.struct(F.lit(0).alias("at"), key.alias("key"))
+    return F.coalesce(F.aggregate(steps, start, next_step, lambda end: end["at"]), F.lit(0))
 
 
 def assign_shards(docs: DataFrame, shards: int, size: Column, shard: str, place: str) -> DataFrame:
@@ -91,8 +96,10 @@ def assign_shards(docs: DataFrame, shards: int, size: Column, shard: str, place:
 
     line = Over.orderBy(of, part).rowsBetween(Over.unboundedPreceding, -1)
     blocks = rows.groupBy(of, part).agg(F.sum(weight).alias(before), F.count("*").alias(rank))
-    blocks = blocks.select(
-        of, part, *(F.coalesce(F.sum(c).over(line), F.lit(0)).alias(c) for c in (before, rank))
+    blocks = settled(
+        blocks.select(
+            of, part, *(F.coalesce(F.sum(c).over(line), F.lit(0)).alias(c) for c in (before, rank))
+        )
     )
     inside = Over.partitionBy(of, part)
     by_text, by_row = inside.orderBy(key), inside.orderBy(key, row)

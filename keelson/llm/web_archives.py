@@ -11,15 +11,18 @@ Files are read and written by Spark alone, so they can lie in any store that it
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from keelson.llm.frames import read, settled
 from keelson.session import run_folder
@@ -98,56 +101,14 @@ def write_arc(captures: DataFrame, folder: str, version: str = "1") -> None:
     _write(captures.mapInArrow(_with_openings(opening, record), "value binary"), folder, "\n")
 
 
-class _Unzipped:
-    """Reads a gzipped file's content in small steps, members end to end."""
-
-    def __init__(self, content: bytes):
-        self.rest, self.ready = content, b""
-        self.member = zlib.decompressobj(31)
-
-    def _more(self) -> bool:
-        if self.member.eof:
-            self.rest, self.member = self.member.unused_data, zlib.decompressobj(31)
-        if not self.rest:
-            return False
-        self.ready += self.member.decompress(self.rest, 1 << 20)
-        self.rest = self.member.unconsumed_tail if not self.member.eof else self.rest
-        return True
-
-    def take(self, n: int) -> bytes:
-        parts, size = [self.ready], len(self.ready)
-        while size < n:
-            self.ready = b""
-            if not self._more():
-                break
-            parts.append(self.ready)
-            size += len(self.ready)
-        whole = b"".join(parts)
-        self.ready = whole[n:]
-        return whole[:n]
-
-    def line(self) -> bytes:
-        """The next line without its ending; empty at the end of the file."""
-        while b"\n" not in self.ready and self._more():
-            pass
-        line, _, self.ready = self.ready.partition(b"\n")
-        return line.rstrip(b"\r")
-
-    def at_end(self) -> bool:
-        while not self.ready:
-            if not self._more():
-                return True
-        return False
-
-
-def _arc_records(source: _Unzipped) -> Iterator[tuple[dict, bytes]]:
+def _arc_records(source: BinaryIO) -> Iterator[tuple[dict, bytes]]:
     """Header fields and content of each record, by the field line of the version block."""
     fields = ARC_FIELDS["1"].split()
-    while not source.at_end():
-        values = source.line().decode("utf-8", "replace").split(" ")
+    while line := source.readline():
+        values = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
         if values == [""]:
             continue
-        content = source.take(int(values[-1]))
+        content = source.read(int(values[-1]))
         if values[0].startswith("filedesc:"):
             fields = content.split(b"\n")[1].decode().split()
         else:
@@ -155,19 +116,17 @@ def _arc_records(source: _Unzipped) -> Iterator[tuple[dict, bytes]]:
 
 
 def _read_files(
-    spark: SparkSession, folder: str, schema: str, rows_of: Callable[[_Unzipped, str], Iterator[dict]]
+    spark: SparkSession, folder: str, schema: str, rows_of: Callable[[BinaryIO, str], Iterator[dict]]
 ) -> DataFrame:
     """Read every file of a folder in its own task, record by record."""
-    kinds = spark.createDataFrame([], schema).schema
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    arrow = to_arrow_schema(kinds)
+    arrow = to_arrow_schema(spark.createDataFrame([], schema).schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1), strict=True):
                 ready = []
-                for row in rows_of(_Unzipped(content.as_py()), path.as_py().rsplit("/", 1)[-1]):
+                source = gzip.open(io.BytesIO(content.as_py()))
+                for row in rows_of(source, path.as_py().rsplit("/", 1)[-1]):
                     ready.append(row)
                     if len(ready) == 200:
                         yield pa.RecordBatch.from_pylist(ready, schema=arrow)
@@ -185,7 +144,7 @@ def read_arc(spark: SparkSession, folder: str) -> DataFrame:
     HTTP headers, if any, are what comes before the first blank line.
     """
 
-    def rows(source: _Unzipped, file: str) -> Iterator[dict]:
+    def rows(source: BinaryIO, file: str) -> Iterator[dict]:
         for position, (fields, content) in enumerate(_arc_records(source)):
             http, blank, payload = content.partition(b"\r\n\r\n")
             if not blank or not http.startswith(b"HTTP/"):
@@ -285,15 +244,15 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     The payload of a revisit is null.
     """
 
-    def rows(source: _Unzipped, file: str) -> Iterator[dict]:
-        while not source.at_end():
-            if not source.line().startswith(b"WARC/"):
+    def rows(source: BinaryIO, file: str) -> Iterator[dict]:
+        while line := source.readline():
+            if not line.startswith(b"WARC/"):
                 continue
             headers = {}
-            while line := source.line().decode("utf-8", "replace"):
+            while line := source.readline().decode("utf-8", "replace").rstrip("\r\n"):
                 name, _, value = line.partition(": ")
                 headers[name] = value
-            content = source.take(int(headers["Content-Length"]))
+            content = source.read(int(headers["Content-Length"]))
             if headers["WARC-Type"] == "warcinfo":
                 continue
             http, payload = b"", content
