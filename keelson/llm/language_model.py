@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,6 +140,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, head = shared.value
+        task = TaskContext.get().partitionId()
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for texts in W.slices(batch.column("text")):
@@ -156,72 +158,68 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 some = np.flatnonzero(words.counts)
                 opening = vocabulary.counts[number[words.first[some]]] / max(vocabulary.counts.sum(), 1)
                 score[some] += np.log10(np.maximum(opening, 1e-12))
-                keys_here = keys[texts.first_row : texts.first_row + len(texts)]
-                yield from _packed(
-                    partitions, keys_here, rows[~common], pair[~common], n[~common], some,
-                    score, words.counts,
-                )
+                here = keys[texts.first_row : texts.first_row + len(texts)]
+                of_slice = int(W.mix(here.view(np.uint64) + np.uint64(task)).sum() >> np.uint64(1))
+                base = here.tobytes(), score.tobytes(), words.counts.astype(np.int64).tobytes()
+                yield _packed(of_slice, partitions, rows[~common], pair[~common], n[~common], base)
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
+        """Score the pairs of one partition and sum them up for each text."""
         counts = shared.value[0].counts
-        whole = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-        pair, n = whole("pairs", np.uint32).astype(np.int64), whole("n", np.uint32).astype(np.int64)
+        pair, n = (np.frombuffer(b"".join(rows[c]), np.uint32).astype(np.int64) for c in ("pairs", "n"))
         _, which = np.unique(pair, return_inverse=True)
         total = np.bincount(which, n).astype(np.int64) if len(pair) else n
         score = n * log_scores(pair, total[which] - n, counts)
-        sizes = whole("sizes", np.uint32).astype(np.int64)
-        ends = np.cumsum(sizes)
-        sums = np.add.reduceat(score, ends - sizes) if len(sizes) else np.zeros(0)
-        return pd.DataFrame(
-            {
-                "key": np.concatenate([whole("keys", np.int64), whole("base_keys", np.int64)]),
-                "score": np.concatenate([sums, whole("base_scores", np.float64)]),
-                "n_words": np.concatenate([np.zeros(len(sizes), np.int64), whole("base_words", np.int64)]),
-            }
-        )
-
-    columns = "keys binary, sizes binary, pairs binary, n binary, base_keys binary, base_scores binary, base_words binary"
+        sums, at = [], 0
+        for sizes in rows["sizes"]:
+            ends = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64)
+            total = np.concatenate([[0.0], np.cumsum(score[at : at + (ends[-1] if len(ends) else 0)])])
+            sums.append(np.diff(total[np.concatenate([[0], ends])]).astype(np.float32).tobytes())
+            at += int(ends[-1]) if len(ends) else 0
+        return rows[["slice", "texts", "keys", "base", "words"]].assign(sums=sums)
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        """Add up the partitions' sums for the texts of one slice."""
+        first = rows[rows["keys"].str.len() > 0].iloc[0]
+        keys, words = np.frombuffer(first["keys"], np.int64), np.frombuffer(first["words"], np.int64)
+        at = np.frombuffer(b"".join(rows["texts"]), np.uint32)
+        sums = np.frombuffer(b"".join(rows["sums"]), np.float32)
+        score = np.frombuffer(first["base"], np.float64) + np.bincount(at, sums, len(keys))
+        some = words > 0
+        return pd.DataFrame({"key": keys[some], "n_words": words[some], "score": (score / np.maximum(words, 1))[some]})
+
+    texts = "slice long, texts binary, keys binary, base binary, words binary"
     dealt = docs.select(text_key("text", "doc_id").alias("key"), "text").mapInArrow(
-        deal, f"partition int, {columns}"
-    )
-    parts = dealt.groupBy("partition").applyInPandas(join, "key long, score double, n_words long")
-    sums = parts.groupBy("key").agg(
-        F.sum("score").alias("score"), F.sum("n_words").alias("words"),
-        F.max("n_words").alias("n_words"),
+        deal, f"partition int, {texts}, sizes binary, pairs binary, n binary"
     )
-    return sums.select("key", "n_words", (F.col("score") / F.col("words")).alias("score"))
+    sums = dealt.groupBy("partition").applyInPandas(join, f"{texts}, sums binary")
+    scores = sums.groupBy("slice").applyInPandas(add, "key long, n_words long, score double")
+    return scores.groupBy("key").agg(F.max("n_words").alias("n_words"), F.max("score").alias("score"))
 
 
 def _packed(
-    partitions: int, keys: np.ndarray, rows: np.ndarray, pair: np.ndarray, n: np.ndarray,
-    some: np.ndarray, score: np.ndarray, words: np.ndarray,
-) -> Iterator[pa.RecordBatch]:
-    """Pack a slice's pairs by hash partition, and each text's own part by its key.
+    of_slice: int, partitions: int, rows: np.ndarray, pair: np.ndarray, n: np.ndarray, base: tuple
+) -> pa.RecordBatch:
+    """Pack a slice's pairs by hash partition.
 
-    A row holds the texts' keys, how many pairs each has there, the pairs and their counts.
+    A row holds the texts with pairs there, how many each has, the pairs and their counts.  One
+    of the rows also has what is known of all texts of the slice.
     """
     part = (W.mix(pair) % np.uint64(partitions)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     part, rows, pair, n = part[order], rows[order], pair[order].astype(np.uint32), n[order].astype(np.uint32)
-    home = keys[some] % partitions
     bounds = np.searchsorted(part, np.arange(partitions + 1))
-    out = []
-    for p in range(partitions):
-        here, own = slice(bounds[p], bounds[p + 1]), some[home == p]
-        if bounds[p] == bounds[p + 1] and not len(own):
-            continue
+    home, out = of_slice % partitions, []
+    for p in np.flatnonzero((np.diff(bounds) > 0) | (np.arange(partitions) == home)).tolist():
+        here = slice(bounds[p], bounds[p + 1])
         text, start = np.unique(rows[here], return_index=True)
         sizes = np.diff(np.append(start, bounds[p + 1] - bounds[p])).astype(np.uint32)
-        out.append(
-            (p, keys[text].tobytes(), sizes.tobytes(), pair[here].tobytes(), n[here].tobytes(),
-             keys[own].tobytes(), score[own].tobytes(), words[own].astype(np.int64).tobytes())
-        )
-    if out:
-        part, *rest = zip(*out, strict=True)
-        names = ["keys", "sizes", "pairs", "n", "base_keys", "base_scores", "base_words"]
-        yield pa.record_batch(
-            [pa.array(part, pa.int32()), *(pa.array(x, pa.binary()) for x in rest)], ["partition", *names]
-        )
+        known = base if p == home else (b"", b"", b"")
+        out.append((p, of_slice, text.astype(np.uint32).tobytes(), *known, sizes.tobytes(),
+                    pair[here].tobytes(), n[here].tobytes()))
+    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 7]
+    names = ["partition", "slice", "texts", "keys", "base", "words", "sizes", "pairs", "n"]
+    return pa.record_batch([pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
