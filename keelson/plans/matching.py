@@ -47,33 +47,28 @@ def token_sample(spark: SparkSession, folder: str, fraction: float = KEY_SAMPLE_
     return KeySample(keys, fraction)
 
 
-def people_with_matches(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
-                        hot_rows: int | None = DEFAULT_HOT_ROWS,
-                        sample: KeySample | None = None) -> DataFrame:
+def people_with_matches(people: DataFrame, draws: DataFrame, band_us: int = BAND_US) -> DataFrame:
     """Person rows with ``matches``: how many draw rows fall within the band."""
     return band_match_counts(
         people, draws.select("token2", "event_ts"),
         left_key="token", right_key="token2", left_ts="event_ts_m", right_ts="event_ts",
-        band_us=band_us, hot_rows=hot_rows, sample=sample,
+        band_us=band_us,
     )
 
 
 def _matched(spark: SparkSession, folder: str) -> DataFrame:
-    return people_with_matches(feeds.people(spark, folder), feeds.draws(spark, folder),
-                               sample=token_sample(spark, folder))
+    return people_with_matches(feeds.people(spark, folder), feeds.draws(spark, folder))
 
 
 def match_counts(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
-                 window_us: int = WINDOW_US, keep_window: bool = False,
-                 hot_rows: int | None = DEFAULT_HOT_ROWS,
-                 sample: KeySample | None = None) -> DataFrame:
+                 window_us: int = WINDOW_US, keep_window: bool = False) -> DataFrame:
     """Left-join rows per tumbling window, name and token.
 
     ``count`` is the number of joined rows (an unmatched message gives one).  With
     ``keep_window`` the window bounds and ``matches`` (joined rows that found a draw) are
     kept too, which makes the rows unique.
     """
-    matched = people_with_matches(people, draws, band_us, hot_rows, sample)
+    matched = people_with_matches(people, draws, band_us)
     start, end = tumbling("event_ts_m", window_us)
     grouped = matched.groupBy(start.alias("window_start"), "name", "token").agg(
         F.sum(F.greatest(F.col("matches"), F.lit(1))).cast("long").alias("count"),
@@ -90,14 +85,12 @@ def match_counts(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
 
 def lottery_match_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The 5-minute, 2-minute-window match count over the whole tables."""
-    return match_counts(feeds.people(spark, folder), feeds.draws(spark, folder),
-                        sample=token_sample(spark, folder))
+    return match_counts(feeds.people(spark, folder), feeds.draws(spark, folder))
 
 
 def lottery_match_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The match count keeping window bounds and the number of real matches."""
-    return match_counts(feeds.people(spark, folder), feeds.draws(spark, folder), keep_window=True,
-                        sample=token_sample(spark, folder))
+    return match_counts(feeds.people(spark, folder), feeds.draws(spark, folder), keep_window=True)
 
 
 PAIR_COLUMNS = ["person_partition", "person_offset", "name", "token", "event_ts_m",

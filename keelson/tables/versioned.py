@@ -232,7 +232,9 @@ class VersionedTable:
         return {r[0] for r in rows_of_interest.select("__file").distinct().collect()}
 
     def _scan_with_file(self, c: Commit) -> DataFrame:
-        return self._read_files(c.files, c.schema).withColumn("__file", F.col("_metadata.file_path"))
+        # Spark gives the path URL-encoded; commits list it as it is.
+        encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+        return self._read_files(c.files, c.schema).withColumn("__file", F.url_decode(encoded))
 
     def _rewrite(self, c: Commit, touched: set[str], rewritten: DataFrame, inserted: DataFrame | None,
                  operation: str, parameters: dict) -> Commit:

@@ -72,13 +72,13 @@ def _random_rows(seed, n_people=300, n_draws=300, hot=True):
     return people, draws
 
 
-@pytest.mark.parametrize("hot_rows", [None, 5, 50])
+@pytest.mark.parametrize("seed", [0, 5, 50])
 @pytest.mark.parametrize("band_min", [1, 5])
-def test_counts_equal_brute_force(spark, hot_rows, band_min):
-    people, draws = _random_rows(band_min * 100 + (hot_rows or 0))
+def test_counts_equal_brute_force(spark, seed, band_min):
+    people, draws = _random_rows(band_min * 100 + seed)
     p, d = _frames(spark, people, draws)
     got = band_match_counts(p, d, left_key="token", right_key="token2", left_ts="event_ts_m",
-                            right_ts="event_ts", band_us=band_min * MIN, hot_rows=hot_rows)
+                            right_ts="event_ts", band_us=band_min * MIN)
     got_rows = sorted((r.name, r.matches) for r in got.collect())
     want = sorted((n, m) for n, _, _, m in _brute_matches(people, draws, band_min * MIN))
     assert got_rows == want
