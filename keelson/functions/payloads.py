@@ -2,13 +2,12 @@
 
 Messages carry a binary ``value`` that is meant to be UTF-8 JSON.  The person topic sends
 ``{"name": string, "token": int}`` and the draw topic ``{"token": int}``.  Decoding follows
-strict JSON (no single quotes), matches field names case-sensitively and keeps every row:
-a NULL, non-UTF-8, malformed or non-object value gives NULL fields.  A token counts only when
+strict JSON (one object and nothing after it), matches field names case-sensitively and keeps
+every row: a NULL, non-UTF-8, malformed or non-object value gives NULL fields.  A token counts only when
 it is a JSON integer that fits 32 bits; a string ``"7"``, a fraction ``7.5`` or ``7.0`` and an
-out-of-range number all give NULL.  A name given as a JSON number keeps its text.
+out-of-range number all give NULL.  A name given as a JSON number keeps its own text (``1.50`` stays ``1.50``).
 
-Everything here is a JVM-side expression (``from_json``, ``try_parse_json``,
-``schema_of_variant``), so decoding stays inside whole-stage code generation.
+Everything here is a JVM-side expression; no payload passes through Python.
 """
 
 from __future__ import annotations
@@ -16,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keelson.functions.strict_json import is_json, read_object
+
 # Declared payload schemas of the two topics.
-PERSON_PAYLOAD = "name string, token int"
-TOKEN_PAYLOAD = "token int"
+PERSON_PAYLOAD = "name:string,token:int"
+TOKEN_PAYLOAD = "token:int"
 
-# Strict JSON: the Spark default would also accept single-quoted text.
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# A number given as the field "name".  Inside a JSON string every quote is escaped, so the
+# pattern meets whole field names only.
+_NUMERIC_NAME = (r'("name"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
 
 # Quarantine reasons, in the order they are tested; the first that applies is reported.
 NULL_VALUE = "null_value"
@@ -42,8 +44,8 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def parse_payload(value: Column | str, schema: str) -> Column:
-    """``from_json`` of the UTF-8 payload against a declared schema; a struct column."""
-    return F.from_json(payload_text(value), schema, _JSON_OPTIONS)
+    """The UTF-8 payload read as one JSON object with a declared schema; a struct column."""
+    return read_object(F.regexp_replace(payload_text(value), _NUMERIC_NAME, '$1"$2"'), schema)
 
 
 def decode_person(value: Column | str = "value") -> tuple[Column, Column]:
@@ -57,26 +59,20 @@ def decode_token(value: Column | str = "value") -> Column:
     return parse_payload(value, TOKEN_PAYLOAD).getField("token")
 
 
-def _problem_of(variant: Column, required: tuple[str, ...]) -> Column:
-    kind = F.schema_of_variant(variant)
+def _field_problem(fields: Column, required: tuple[str, ...]) -> Column:
+    """The first reason that applies to an object whose required fields were read as variants."""
     missing = F.lit(False)
     bad = F.lit(False)
     for field in required:
-        v = F.variant_get(variant, f"$.{field}", "variant")
+        v = fields[field]
         missing = missing | v.isNull() | F.is_variant_null(v)
-        field_kind = F.schema_of_variant(v)
+        kind = F.schema_of_variant(v)
         if field == "token":
-            as_long = F.try_variant_get(variant, "$.token", "bigint")
-            bad = bad | ~(field_kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-                          & as_long.between(-(2 ** 31), 2 ** 31 - 1))
+            bad = bad | ~(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+                          & F.try_variant_get(v, "$", "bigint").between(-(2 ** 31), 2 ** 31 - 1))
         elif field == "name":
-            bad = bad | ~((field_kind == F.lit("STRING")) | field_kind.rlike(_NUMBER_TYPE))
-    return (
-        F.when(variant.isNull(), F.lit(NOT_JSON))
-        .when(~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
-        .when(missing, F.lit(MISSING_FIELD))
-        .when(bad, F.lit(BAD_TYPE))
-    )
+            bad = bad | ~((kind == F.lit("STRING")) | kind.rlike(_NUMBER_TYPE))
+    return F.when(missing, F.lit(MISSING_FIELD)).when(bad, F.lit(BAD_TYPE))
 
 
 def payload_problem(value: Column | str, required: tuple[str, ...]) -> Column:
@@ -84,16 +80,21 @@ def payload_problem(value: Column | str, required: tuple[str, ...]) -> Column:
 
     ``required`` lists the fields that must be present and non-null; ``token`` must be a JSON
     integer within 32 bits and ``name`` a JSON string or number.  Reasons are tested in the
-    order of :data:`REASONS`.  The payload is parsed into a variant: an integer literal
+    order of :data:`REASONS`.  The required fields are read as variants: an integer literal
     becomes an integer type there, while ``7.0`` or ``1e2`` become decimals or doubles.
 
-    The rules look at the variant many times.  It is bound once per row through a
+    The rules look at the fields many times.  They are bound once per row through a
     one-element ``transform``, so each payload is parsed once even where the optimizer moves
-    the expression into a filter (for example below a de-duplication, into the scan).
+    the expression into a filter.  Only payloads that are no object are parsed again, to tell
+    other JSON from no JSON.
     """
     raw = F.col(value) if isinstance(value, str) else value
-    checked = F.transform(F.array(F.try_parse_json(payload_text(raw))),
-                          lambda v: _problem_of(v, required))[0]
+    text = payload_text(raw)
+    fields = read_object(text, ",".join(f"{field}:variant" for field in required))
+    other = F.when(is_json(text), F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON))
+    checked = F.transform(
+        F.array(fields),
+        lambda f: F.when(f.isNull(), other).otherwise(_field_problem(f, required)))[0]
     return F.when(raw.isNull() | (F.length(raw) == 0), F.lit(NULL_VALUE)).otherwise(checked)
 
 

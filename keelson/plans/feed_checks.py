@@ -49,23 +49,12 @@ def feed_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _reasoned(spark: SparkSession, folder: str) -> DataFrame:
-    cols = ["topic", "partition", "offset", "value", "timestamp"]
-    person = feeds.distinct_messages(
-        feeds.read_table(spark, folder, PERSON_TOPIC_TABLE).select(*cols)
-    ).withColumn("reason", payload_problem("value", PERSON_REQUIRED))
-    draw = feeds.distinct_messages(
-        feeds.read_table(spark, folder, DRAW_TOPIC_TABLE).select(*cols)
-    ).withColumn("reason", payload_problem("value", TOKEN_REQUIRED))
-    return person.unionByName(draw)
+REQUIRED_FIELDS = ((PERSON_TOPIC_TABLE, PERSON_REQUIRED), (DRAW_TOPIC_TABLE, TOKEN_REQUIRED))
 
 
-def split_valid(messages: DataFrame, required: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """(quarantined, valid) parts of distinct messages; quarantined rows carry ``reason``."""
-    reasoned = messages.withColumn("reason", payload_problem("value", required))
-    bad = reasoned.where(F.col("reason").isNotNull())
-    good = reasoned.where(F.col("reason").isNull()).drop("reason")
-    return bad, good
+def _passing(spark: SparkSession, folder: str, table: str, required: tuple[str, ...]) -> DataFrame:
+    """The landed rows of a topic whose payload passes validation, copies included."""
+    return feeds.read_table(spark, folder, table).where(payload_problem("value", required).isNull())
 
 
 def malformed_payload_quarantine(spark: SparkSession, folder: str,
@@ -76,8 +65,11 @@ def malformed_payload_quarantine(spark: SparkSession, folder: str,
     folder by default) and the frame returned reads that table back.  Downstream jobs take
     the passing messages from :func:`valid_person_messages` and :func:`valid_draw_messages`.
     """
-    bad = _reasoned(spark, folder).where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason")
+    person, draw = (
+        feeds.read_table(spark, folder, table).select(
+            *feeds.MESSAGE_ID, payload_problem("value", required).alias("reason"))
+        for table, required in REQUIRED_FIELDS)
+    bad = feeds.distinct_messages(person.unionByName(draw).where(F.col("reason").isNotNull()))
     path = quarantine_path or run_folder(spark, "quarantine")
     bad.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -86,16 +78,14 @@ def malformed_payload_quarantine(spark: SparkSession, folder: str,
 def valid_person_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct person messages that pass validation, decoded: the downstream side of the
     quarantine."""
-    raw = feeds.distinct_messages(feeds.read_table(spark, folder, PERSON_TOPIC_TABLE))
-    _, good = split_valid(raw, PERSON_REQUIRED)
-    return feeds.person_rows(good)
+    good = _passing(spark, folder, PERSON_TOPIC_TABLE, PERSON_REQUIRED)
+    return feeds.distinct_messages(feeds.person_rows(good))
 
 
 def valid_draw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct draw messages that pass validation, decoded."""
-    raw = feeds.distinct_messages(feeds.read_table(spark, folder, DRAW_TOPIC_TABLE))
-    _, good = split_valid(raw, TOKEN_REQUIRED)
-    return feeds.token_rows(good)
+    good = _passing(spark, folder, DRAW_TOPIC_TABLE, TOKEN_REQUIRED)
+    return feeds.distinct_messages(feeds.token_rows(good))
 
 
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,15 +122,12 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quality_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and UTC hour: rows, distinct messages, repeats and malformed messages."""
-    cols = ["topic", "partition", "offset", "value", "timestamp"]
     per_msg = []
-    for table, required in ((PERSON_TOPIC_TABLE, PERSON_REQUIRED), (DRAW_TOPIC_TABLE, TOKEN_REQUIRED)):
-        raw = feeds.read_table(spark, folder, table).select(*cols)
-        # Copies are identical rows, so grouping on all kept columns gives one group per
-        # message (a hash aggregate: only a count buffer).
-        msg = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).withColumn(
-            "bad", payload_problem("value", required).isNotNull())
-        per_msg.append(msg.drop("value"))
+    for table, required in REQUIRED_FIELDS:
+        checked = feeds.read_table(spark, folder, table).select(
+            *feeds.MESSAGE_ID, "timestamp", payload_problem("value", required).isNotNull().alias("bad"))
+        # Copies are identical rows, so grouping on all kept columns gives one group per message.
+        per_msg.append(checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("copies")))
     msgs = per_msg[0].unionByName(per_msg[1])
     return (
         msgs.groupBy("topic", utc_hour("timestamp").alias("hour"))

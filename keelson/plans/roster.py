@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.strict_json import read_object
 from keelson.plans import landing
 from keelson.session import run_folder
 from keelson.sources import feeds
@@ -206,17 +207,20 @@ def json_roster_records(landing_lines: DataFrame) -> DataFrame:
     the highest line_no.
     """
     objs = landing_lines.where((F.col("line_no") > 0) & F.col("line").isNotNull())
-    v = F.try_parse_json("line")
-    name_kind = F.schema_of_variant(F.variant_get(v, "$.Name", "variant"))
-    class_kind = F.schema_of_variant(F.variant_get(v, "$.Class", "variant"))
-    class_text = F.from_json("line", "Class string", {"allowSingleQuotes": "false"}).getField("Class")
+    objs = objs.select(
+        "path", "modified_at", "line_no",
+        read_object(F.col("line"), "Name:variant,Class:variant").alias("typed"),
+        read_object(F.col("line"), "Class:string").getField("Class").alias("class_text"))
+    name_kind = F.schema_of_variant("typed.Name")
+    class_kind = F.schema_of_variant("typed.Class")
+    class_text = F.col("class_text")
     cls = F.when(
         class_kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$") & class_text.rlike(r"^-?[0-9]+$"),
         class_text.try_cast("long"),
     ).when((class_kind == "STRING") & class_text.rlike(r"^[0-9]+$"), class_text.try_cast("long"))
     recs = objs.select(
         "path", "modified_at", "line_no",
-        F.when(name_kind == "STRING", F.variant_get(v, "$.Name", "string")).alias("Name"),
+        F.when(name_kind == "STRING", F.variant_get("typed.Name", "$", "string")).alias("Name"),
         cls.alias("Class"),
     ).where(F.col("Name").isNotNull() & F.col("Class").isNotNull())
     order = F.struct("modified_at", "path", "line_no")

@@ -75,15 +75,16 @@ def token_rows(feed: DataFrame) -> DataFrame:
 
 
 def people(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct decoded person messages of the ``person_feed`` table in ``folder``."""
-    feed = read_table(spark, folder, "person_feed").select(*MESSAGE_COLUMNS)
-    return person_rows(distinct_messages(feed))
+    """Distinct decoded person messages of the ``person_feed`` table in ``folder``.
+
+    Copies are removed after decoding, so the shuffle carries the decoded columns only.
+    """
+    return distinct_messages(person_rows(read_table(spark, folder, "person_feed")))
 
 
 def draws(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct decoded draw messages of the ``token_feed`` table in ``folder``."""
-    feed = read_table(spark, folder, "token_feed").select(*MESSAGE_COLUMNS)
-    return token_rows(distinct_messages(feed))
+    return distinct_messages(token_rows(read_table(spark, folder, "token_feed")))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:

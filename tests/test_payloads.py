@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from keelson.functions.payloads import (
@@ -11,6 +13,7 @@ from keelson.functions.payloads import (
     decode_token,
     payload_problem,
 )
+from keelson.plans import landing, roster
 
 # Made-up payloads for the test: valid, mistyped, truncated and non-UTF-8 ones.
 PERSON_CASES = [
@@ -40,6 +43,16 @@ PERSON_CASES = [
     (b'', None, None, "null_value"),
     (None, None, None, "null_value"),
     (b'{"name":" Quill.Marrowby ","token":2000000007}', " Quill.Marrowby ", 2000000007, None),
+    (b'{"name":"a","token":1} xyz', None, None, "not_json"),
+    (b'{"name":"a","token":1}] xyz', None, None, "not_json"),
+    (b'{"name":"a","token":1}{"name":"b","token":2}', None, None, "not_json"),
+    (b'{"name":"a","token":1},{"name":"b","token":2}', None, None, "not_json"),
+    (b'{"name":"a","token":1,"odds":NaN}', None, None, "not_json"),
+    (b'{"name":"a","name":"b","token":1}', "b", 1, None),
+    (b'{"name":1.50,"token":1}', "1.50", 1, None),
+    (b'{"token":1, "name" : 1e2 }', "1e2", 1, None),
+    (b'{"name":007,"token":1}', None, None, "not_json"),
+    (b'{"name":"say \\"name\\": 5, twice","token":1}', 'say "name": 5, twice', 1, None),
     (b'{"name":"\xd0\xbc\xd0\xb8\xd1\x80","token":0}', "мир", 0, None),
 ]
 
@@ -69,3 +82,18 @@ def test_draw_decoding_and_problems(spark):
     got = df.select(decode_token("value").alias("t"),
                     payload_problem("value", TOKEN_REQUIRED).alias("r")).collect()
     assert [(r.t, r.r) for r in got] == [(t, r) for _, t, r in cases]
+
+
+def test_landed_lines_are_read_as_strictly(spark):
+    # Made-up lines for the test: one object each, or almost.
+    cases = [('{"Name":"a","Class":1}', ("a", "1", None)),
+             ('{"Name":"a","Class":1} xyz', None), ('{"Name":"a"}{"Name":"b"}', None),
+             ('{"Name":"a","Class":NaN}', None), ("[1]", None),
+             ('{"Name":"a","Name":"b","Class":"7"}', ("b", "7", None))]
+    lines = spark.createDataFrame(
+        [("other-data/x.json", dt.datetime(2024, 5, 6), i, text) for i, (text, _) in enumerate(cases, 1)],
+        "path string, modified_at timestamp, line_no int, line string")
+    got = landing.json_records(lines).orderBy("line_no").select("Name", "Class", "_corrupt_record").collect()
+    assert [tuple(r) for r in got] == [want or (None, None, text) for text, want in cases]
+    newest = {r.Name: r.Class for r in roster.json_roster_records(lines).collect()}
+    assert newest == {"a": 1, "b": 7}

@@ -35,3 +35,12 @@ def test_counts_use_a_window_not_a_pair_join(spark, sf001):
     plan = _plan(matching.lottery_match_backfill(spark, sf001))
     assert "Window [sum" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_shuffles_carry_no_raw_payloads(spark, sf001):
+    for query in (feed_checks.decode_person_messages, feed_checks.decode_token_messages,
+                  feed_checks.valid_person_messages, feed_checks.feed_quality_hourly,
+                  matching.lottery_match_backfill):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+        assert exchanges and not any(re.search(r"\bvalue#", keys) for keys in exchanges)
