@@ -7,8 +7,7 @@ matching draws, counted per epoch-aligned window, name and token, so an unmatche
 counts 1 (the left join keeps it once).
 
 Per-message match numbers come from :func:`keelson.operators.interval.band_match_counts`,
-which never builds the pairs; only the queries that need pairs (the pair listing and the
-offset histogram) use the bucketed join.
+which never builds the pairs; only the pair listing uses the bucketed join.
 """
 
 from __future__ import annotations
@@ -25,26 +24,11 @@ from keelson.functions.timebuckets import (
     tumbling,
     utc_day,
 )
-from keelson.functions.payloads import decode_person, decode_token
-from keelson.operators.interval import DEFAULT_HOT_ROWS, KeySample, band_join, band_match_counts
+from keelson.operators.interval import band_join, band_match_counts, running_counts
 from keelson.sources import feeds
 
 BAND_US = 5 * MICROS_PER_MINUTE
 WINDOW_US = 2 * MICROS_PER_MINUTE
-# Share of raw messages sampled to find hot tokens.
-KEY_SAMPLE_FRACTION = 0.02
-
-
-def token_sample(spark: SparkSession, folder: str, fraction: float = KEY_SAMPLE_FRACTION) -> KeySample:
-    """Tokens of a sample of both topics' raw messages, for hot-token detection.
-
-    The sample is drawn in the scan, so only sampled payloads are decoded.
-    """
-    person = feeds.read_table(spark, folder, "person_feed").sample(fraction=fraction, seed=17)
-    draw = feeds.read_table(spark, folder, "token_feed").sample(fraction=fraction, seed=17)
-    keys = person.select(decode_person("value")[1].alias("token")).unionByName(
-        draw.select(decode_token("value").alias("token")))
-    return KeySample(keys, fraction)
 
 
 def people_with_matches(people: DataFrame, draws: DataFrame, band_us: int = BAND_US) -> DataFrame:
@@ -98,8 +82,7 @@ PAIR_COLUMNS = ["person_partition", "person_offset", "name", "token", "event_ts_
 
 
 def match_pairs(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
-                how: str = "left", hot_rows: int | None = DEFAULT_HOT_ROWS,
-                sample: KeySample | None = None) -> DataFrame:
+                how: str = "left") -> DataFrame:
     """Each person message with every matching draw message (or alone, for ``how='left'``)."""
     left = people.select(
         F.col("partition").alias("person_partition"), F.col("offset").alias("person_offset"),
@@ -108,15 +91,13 @@ def match_pairs(people: DataFrame, draws: DataFrame, band_us: int = BAND_US,
         F.col("partition").alias("draw_partition"), F.col("offset").alias("draw_offset"),
         "token2", "event_ts")
     pairs = band_join(left, right, left_key="token", right_key="token2",
-                      left_ts="event_ts_m", right_ts="event_ts", band_us=band_us, how=how,
-                      hot_rows=hot_rows, sample=sample)
+                      left_ts="event_ts_m", right_ts="event_ts", band_us=band_us, how=how)
     return pairs.select(*PAIR_COLUMNS)
 
 
 def match_pairs_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Every person message with each draw within 5 minutes, or alone when none."""
-    return match_pairs(feeds.people(spark, folder), feeds.draws(spark, folder),
-                       sample=token_sample(spark, folder))
+    return match_pairs(feeds.people(spark, folder), feeds.draws(spark, folder))
 
 
 def unmatched_person_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,13 +149,25 @@ OFFSET_BIN_SECONDS = 30
 
 
 def match_offset_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs per 30-second bin of (draw time - person time)."""
-    pairs = match_pairs(feeds.people(spark, folder), feeds.draws(spark, folder), how="inner",
-                        sample=token_sample(spark, folder))
-    d_us = F.unix_micros("event_ts") - F.unix_micros("event_ts_m")
-    bin_us = OFFSET_BIN_SECONDS * MICROS_PER_SECOND
-    bin_start = (F.floor(d_us / F.lit(bin_us)) * F.lit(OFFSET_BIN_SECONDS)).cast("int")
-    return pairs.groupBy(bin_start.alias("bin_start")).agg(F.count(F.lit(1)).alias("pairs"))
+    """Pairs per 30-second bin of (draw time - person time).
+
+    Each person row counts the draws up to every bin edge, so no pair is built.  The last bin
+    holds only draws at the very end of the band.
+    """
+    edge = BAND_US // MICROS_PER_SECOND
+    starts = list(range(-edge, edge + 1, OFFSET_BIN_SECONDS))
+    upto = {f"before_{i}": start * MICROS_PER_SECOND - 1 for i, start in enumerate(starts)}
+    upto[f"before_{len(starts)}"] = BAND_US
+    counted = running_counts(
+        feeds.people(spark, folder).select("token", "event_ts_m"),
+        feeds.draws(spark, folder).select("token2", "event_ts"),
+        left_key="token", right_key="token2", left_ts="event_ts_m", right_ts="event_ts",
+        band_us=BAND_US, upto_us=upto)
+    bins = counted.agg(F.array(*[
+        F.struct(F.lit(start).alias("bin_start"),
+                 F.sum(F.col(f"before_{i + 1}") - F.col(f"before_{i}")).alias("pairs"))
+        for i, start in enumerate(starts)]).alias("bins"))
+    return bins.select(F.inline("bins")).where(F.col("pairs") > 0)
 
 
 def token_window_counts(spark: SparkSession, folder: str) -> DataFrame:

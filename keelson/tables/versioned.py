@@ -88,6 +88,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = fs.qualify(spark, root.rstrip("/"))
+        self._own_files: set[str] = set()
 
     # ----------------------------------------------------------------- log access
     def _log_dir(self) -> str:
@@ -146,6 +147,7 @@ class VersionedTable:
             for st in fs.list_dir(self.spark, folder)
             if not st.is_dir and st.path.rsplit("/", 1)[-1].startswith("part-")
         ]
+        self._own_files.update(f["path"] for f in files)
         return files, rows
 
     def _read_files(self, files: list[dict], schema: T.StructType) -> DataFrame:
@@ -405,19 +407,24 @@ class VersionedTable:
 
     def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS,
                now: dt.datetime | None = None, dry_run: bool = False) -> DataFrame:
-        """Delete data files that no version current within the retention needs.
+        """Find the data files that no version current within the retention needs.
 
         A version stops being current when the next one is committed; it is retained while
         that moment lies within ``retention_hours`` of ``now``.  The current version is always
-        kept and only files under this table's data folder are considered.  Returns the
-        removed (or, with ``dry_run``, removable) files.
+        kept.  A file of no version may belong to a write in progress and is kept until it is
+        older than the retention.
+
+        Returns those files.  The ones this object wrote are deleted (``removed``), unless with
+        ``dry_run``; files of earlier runs or other writers are only reported.
         """
         now = now or dt.datetime.now(dt.timezone.utc)
         horizon = now - dt.timedelta(hours=retention_hours)
         versions = self.versions()
         needed: set[str] = set()
+        listed: set[str] = set()
         for i, v in enumerate(versions):
             c = self.commit(v)
+            listed.update(f["path"] for f in c.files)
             if i == len(versions) - 1:
                 needed.update(f["path"] for f in c.files)
                 continue
@@ -434,12 +441,12 @@ class VersionedTable:
                     continue
                 p = st.path
                 written = dt.datetime.fromtimestamp(st.modified_ms / 1000, dt.timezone.utc)
-                if p not in needed and p.startswith(data_root + "/") and written < now:
-                    removable.append((p, st.size))
-        if not dry_run:
-            for p, _ in removable:
+                if p not in needed and (p in listed or written < horizon):
+                    removable.append((p, st.size, not dry_run and p in self._own_files))
+        for p, _, remove in removable:
+            if remove:
                 fs.delete(self.spark, p)
-        return self.spark.createDataFrame(removable, "path string, size long")
+        return self.spark.createDataFrame(removable, "path string, size long, removed boolean")
 
 
 def _order_proxy(df: DataFrame, name: str) -> Column:

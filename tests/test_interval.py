@@ -84,15 +84,15 @@ def test_counts_equal_brute_force(spark, seed, band_min):
     assert got_rows == want
 
 
-@pytest.mark.parametrize("hot_rows", [None, 5])
+@pytest.mark.parametrize("bucket_us", [None, 3 * MIN])
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_pairs_equal_brute_force(spark, hot_rows, how):
-    people, draws = _random_rows(7 + (hot_rows or 0))
+def test_pairs_equal_brute_force(spark, bucket_us, how):
+    people, draws = _random_rows(7 if bucket_us else 12)
     draws_id = [(i, tok, t) for i, (tok, t) in enumerate(draws)]
     p = spark.createDataFrame(people, "name string, token int, event_ts_m timestamp")
     d = spark.createDataFrame(draws_id, "draw_id int, token2 int, event_ts timestamp")
     got = band_join(p, d, left_key="token", right_key="token2", left_ts="event_ts_m",
-                    right_ts="event_ts", band_us=5 * MIN, how=how, hot_rows=hot_rows)
+                    right_ts="event_ts", band_us=5 * MIN, how=how, bucket_us=bucket_us)
     got_rows = sorted((r.name, r.draw_id if r.draw_id is not None else -1) for r in got.collect())
     want = []
     for name, tok, t in people:

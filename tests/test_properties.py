@@ -24,13 +24,13 @@ def _frame(spark, rows, key, ts, tag):
 
 
 @SETTINGS
-@given(left=ROWS, right=ROWS, band_s=st.integers(0, 900), hot=st.sampled_from([None, 2]))
-def test_bucketed_join_equals_plain_join(spark, left, right, band_s, hot):
+@given(left=ROWS, right=ROWS, band_s=st.integers(0, 900), bucket=st.sampled_from([None, 60_000_000]))
+def test_bucketed_join_equals_plain_join(spark, left, right, band_s, bucket):
     lf = _frame(spark, left, "k", "lt", "lid")
     rf = _frame(spark, right, "k2", "rt", "rid")
     band_us = band_s * 1_000_000
     got = band_join(lf, rf, left_key="k", right_key="k2", left_ts="lt", right_ts="rt",
-                    band_us=band_us, how="left", hot_rows=hot)
+                    band_us=band_us, how="left", bucket_us=bucket)
     interval = F.expr(f"INTERVAL {band_us} MICROSECONDS")
     plain = lf.join(rf, (lf.k == rf.k2) & (rf.rt >= lf.lt - interval) & (rf.rt <= lf.lt + interval), "left")
 

@@ -16,6 +16,7 @@ from keelson import fs
 from keelson.plans import landing, roster, roster_sql
 from keelson.session import run_folder
 from keelson.tables.catalog import LocationNotEmptyError, ctas_external
+from keelson.streaming.upserts import change_set_writer
 from keelson.tables.versioned import (
     AmbiguousMergeError,
     NoSuchVersionError,
@@ -124,11 +125,35 @@ def test_vacuum_keeps_retained_versions(spark):
     assert kept.count() == 0
     assert t.read(0).count() == 8
     removed = t.vacuum(now=now + dt.timedelta(days=8)).collect()
-    assert len(removed) >= 1
+    assert len(removed) >= 1 and all(r.removed for r in removed)
     assert all(r.path.startswith(t.root) for r in removed)
     assert t.read().count() == 8
 
 
+def test_vacuum_spares_files_of_other_writers(spark):
+    t = VersionedTable(spark, run_folder(spark, "t-vacuum-others"))
+    t.create(_small(spark))
+    # Files of no version yet, as another writer leaves them until its commit.
+    _small(spark).write.parquet(f"{t.root}/data/1-other")
+    now = dt.datetime.now(dt.timezone.utc)
+    assert t.vacuum(now=now).count() == 0
+    expired = t.vacuum(now=now + dt.timedelta(days=8)).collect()
+    assert expired and not any(r.removed for r in expired)
+    assert spark.read.parquet(f"{t.root}/data/1-other").count() == 8
+
+
+def test_replayed_changes_after_clustering_change_nothing(spark):
+    base = run_folder(spark, "t-replay")
+    target, applied = VersionedTable(spark, f"{base}/roster"), VersionedTable(spark, f"{base}/applied")
+    target.create(spark.createDataFrame([("Ada", 1)], "Name string, Class long"))
+    changes = spark.createDataFrame([(1, "Ada", 2), (2, None, 3)], "change_id long, Name string, Class long")
+    merge = change_set_writer(target, applied, "stream")
+    merge(changes, 0)
+    target.optimize_zorder(["Class"])
+    merge(changes, 0)
+    assert sorted((r.Name or "", r.Class) for r in target.read().collect()) == [("", 3), ("Ada", 2)]
+
+
 def test_zorder_files_cover_narrow_ranges(spark, sf001):
     t = VersionedTable(spark, run_folder(spark, "t-z"))
     t.create(roster.roster(spark, sf001).repartition(4))
