@@ -22,14 +22,14 @@ def read_object(text: Column, fields: str) -> Column:
 
     A field that is absent or has another type is NULL.
     """
-    mark = F.xxhash64(text)
-    array = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":'), mark.cast("string"), F.lit("}]"))
-    parsed = F.from_json(array, f"array<struct<{fields},{_MARK}:bigint>>", JSON_OPTIONS)
-    # Bound once, so that each text is parsed once even inside a filter.
-    return F.transform(
-        F.array(parsed),
-        lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))[_MARK] == mark), F.get(p, F.lit(0))),
-    )[0]
+    def parse(t: Column) -> Column:
+        array = F.concat(F.lit("["), t, F.lit(f',{{"{_MARK}":'), F.xxhash64(t).cast("string"), F.lit("}]"))
+        parsed = F.from_json(array, f"array<struct<{fields},{_MARK}:bigint>>", JSON_OPTIONS)
+        return F.transform(F.array(parsed), lambda p: F.when(
+            (F.size(p) == 2) & (F.get(p, F.lit(1))[_MARK] == F.xxhash64(t)), F.get(p, F.lit(0))))[0]
+
+    # Text and result are bound once, so that each text is made and parsed once even in a filter.
+    return F.transform(F.array(text), parse)[0]
 
 
 def is_json(text: Column) -> Column:
