@@ -147,12 +147,13 @@ def test_leaks_are_found_with_other_case_marks_and_one_word_changed(spark, docs)
     assert decontamination.drop_leaks(every, items).count() == every.count() - 2
 
 
-def test_language_model_equals_brute_force(docs):
+@pytest.mark.parametrize("frequent", [0, 1, 12, 65_535])
+def test_language_model_equals_brute_force(docs, frequent):
     words = [(r.doc_id, r.text, plain(r.text)) for r in docs.collect()]
     one = Counter(w for *_, t in words for w in t)
     two = Counter(p for *_, t in words for p in zip(t, t[1:], strict=False))
     total = sum(one.values())
-    got = docs.withColumn("key", language_model.text_key("text", "doc_id")).join(language_model.score_documents(docs), "key")
+    got = docs.withColumn("key", language_model.text_key("text", "doc_id")).join(language_model.score_documents(docs, frequent), "key")
     got = {r.doc_id: r.score for r in got.collect()}
     for doc_id, _, text in words:
         own, score = Counter(zip(text, text[1:], strict=False)), math.log10(one[text[0]] / total) if text else 0
