@@ -190,8 +190,7 @@ def roster_live_view(spark: SparkSession, folder: str, root: str | None = None)
     name, view = f"roster_tbl_{suffix}", f"roster_live_{suffix}"
     table.publish_view(name)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT Name, Class FROM {name}")
-    merge_changes(table, feeds.read_table(spark, folder, "roster_changes"))
-    table.publish_view(name)
+    merge_changes(VersionedTable.named(spark, name), feeds.read_table(spark, folder, "roster_changes"))
     return spark.table(view)
 
 

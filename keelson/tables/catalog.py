@@ -16,7 +16,8 @@ class LocationNotEmptyError(RuntimeError):
     pass
 
 
-def _check_name(name: str) -> str:
+def plain_name(name: str) -> str:
+    """The name itself if it is a plain one, with at most one namespace; else an error."""
     if not _NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
     return name
@@ -28,12 +29,12 @@ def append_named(df: DataFrame, name: str, location: str) -> None:
     Duplicates are kept.  The table is external: its files live at ``location`` (a shared
     folder), not in a warehouse folder on the machine that runs the driver.
     """
-    _check_name(name)
+    plain_name(name)
     df.write.mode("append").format("parquet").option("path", location).saveAsTable(name)
 
 
 def create_namespace(spark: SparkSession, namespace: str) -> None:
-    _check_name(namespace)
+    plain_name(namespace)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
 
 
@@ -44,7 +45,7 @@ def ctas_external(spark: SparkSession, name: str, location: str, query: str,
     Refuses a location that already holds files.  The files stay after ``DROP TABLE``
     because the table is external.
     """
-    _check_name(name)
+    plain_name(name)
     if not fs.is_empty_or_absent(spark, location):
         raise LocationNotEmptyError(f"{location} is not empty")
     if namespace:
@@ -57,7 +58,7 @@ def ctas_external(spark: SparkSession, name: str, location: str, query: str,
 def restore_namespace(spark: SparkSession, namespace: str):
     """Resolve bare names in ``namespace`` inside the block, then switch back."""
     previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(_check_name(namespace))
+    spark.catalog.setCurrentDatabase(plain_name(namespace))
     try:
         yield
     finally:

@@ -5,6 +5,7 @@ Layout under a table root::
 
     <root>/data/<n>-<id>/part-*.parquet    data files, never modified after they are written
     <root>/_log/<n:020d>.json             one commit per version
+    <root>/_names/<namespace>.<name>      an empty file per name
 
 A commit names every data file of its snapshot with its size, the row count, the schema, the
 operation and its parameters.  Changes are copy-on-write at file granularity: a job finds the
@@ -14,6 +15,9 @@ written to a temporary name and renamed into place, so readers never see half a
 second writer of the same version fails instead of overwriting.  Only the commit metadata
 passes through the driver; rows never do.
 
+A table may also have names: catalog views that each commit points at its files.  A name opens
+the table for further changes.
+
 One writer at a time is assumed.
 """
 
@@ -31,9 +35,13 @@ from pyspark.sql import types as T
 from pyspark.sql.observation import Observation
 
 from keelson import fs
+from keelson.tables.catalog import plain_name
 
 LOG = "_log"
 DATA = "data"
+NAMES = "_names"
+# View property that leads from a table's name to its folder.
+ROOT_PROPERTY = "keelson.root"
 DEFAULT_RETENTION_HOURS = 7 * 24
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Largest number of merge keys turned into an IN filter on the target scan.
@@ -56,6 +64,10 @@ class AmbiguousMergeError(ValueError):
     pass
 
 
+class NoSuchNameError(KeyError):
+    pass
+
+
 @dataclass
 class Commit:
     version: int
@@ -90,6 +102,14 @@ class VersionedTable:
         self.root = fs.qualify(spark, root.rstrip("/"))
         self._own_files: set[str] = set()
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> VersionedTable:
+        """The table that :meth:`publish_view` gave this name."""
+        root = _root_of(spark, plain_name(name))
+        if root is None:
+            raise NoSuchNameError(f"{name} names no versioned table")
+        return cls(spark, root)
+
     # ----------------------------------------------------------------- log access
     def _log_dir(self) -> str:
         return f"{self.root}/{LOG}"
@@ -132,6 +152,11 @@ class VersionedTable:
         ):
             fs.delete(self.spark, tmp)
             raise RuntimeError(f"version {commit.version} of {self.root} was written concurrently")
+        for entry in fs.list_dir(self.spark, f"{self.root}/{NAMES}"):
+            name = entry.path.rsplit("/", 1)[-1]
+            # Another session's catalog may not have the view, or use its name for something else.
+            if _root_of(self.spark, name) == self.root:
+                self._point_view(name, commit)
         return commit
 
     # ----------------------------------------------------------------- data files
@@ -253,13 +278,29 @@ class VersionedTable:
                                     c.num_rows - replaced + rows, c.schema_json, keep + files))
 
     def publish_view(self, name: str) -> None:
-        """Point the catalog view ``name`` at the current version's files.
+        """Give the table a name: a stored catalog view that shows the current version.
 
-        Other views defined over ``name`` then read the latest version; call again after
-        each change.
+        Every later change made through a session with the same catalog moves the view on, so it
+        and the views over it show that change, new columns included.
         """
-        sql_glob = self.glob().replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{sql_glob}`")
+        name = plain_name(name)
+        if "." not in name:
+            name = f"{self.spark.catalog.currentDatabase()}.{name}"
+        self._point_view(name, self.commit())
+        fs.write_text(self.spark, f"{self.root}/{NAMES}/{name}", "")
+
+    def _point_view(self, name: str, c: Commit) -> None:
+        quoted = [f"`{f.name.replace('`', '``')}`" for f in c.schema.fields]
+        if c.files:
+            # Files older than a column lack it, so the columns of all files count.
+            glob = self.glob(c.version).replace("`", "``")
+            rows = f"SELECT {', '.join(quoted)} FROM parquet.`{glob}` WITH (mergeSchema = 'true')"
+        else:
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {q}"
+                     for f, q in zip(c.schema.fields, quoted, strict=True)]
+            rows = f"SELECT {', '.join(nulls)} WHERE false"
+        root = self.root.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{ROOT_PROPERTY}' = '{root}') AS {rows}")
 
     def update(self, condition: Column | str, assignments: dict[str, Column | str]) -> Commit:
         """Set columns on the rows where ``condition`` is true.
@@ -449,6 +490,14 @@ class VersionedTable:
         return self.spark.createDataFrame(removable, "path string, size long, removed boolean")
 
 
+def _root_of(spark: SparkSession, name: str) -> str | None:
+    """The folder of the versioned table that a catalog name stands for, if it does."""
+    if not spark.catalog.tableExists(name):
+        return None
+    properties = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+    return {r["key"]: r["value"] for r in properties}.get(ROOT_PROPERTY)
+
+
 def _order_proxy(df: DataFrame, name: str) -> Column:
     """A number that orders like the column: the value for numbers, microseconds for times,
     and the first seven bytes (right-padded) for strings and binaries."""

@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import json
 import os
+import uuid
 from collections import Counter
 
 import pytest
@@ -19,6 +20,7 @@ from keelson.tables.catalog import LocationNotEmptyError, ctas_external
 from keelson.streaming.upserts import change_set_writer
 from keelson.tables.versioned import (
     AmbiguousMergeError,
+    NoSuchNameError,
     NoSuchVersionError,
     SchemaMismatchError,
     TableExistsError,
@@ -106,6 +108,30 @@ def test_lifecycle_by_hand(spark):
     assert t.read().where(F.col("extra").isNull()).count() == 8
 
 
+def test_changes_by_name_show_in_the_views_over_it(spark):
+    name = f"members_{uuid.uuid4().hex[:10]}"
+    with pytest.raises(NoSuchNameError):
+        VersionedTable.named(spark, name)
+    made = VersionedTable(spark, f"{run_folder(spark, 't-named')}/it's 100% mine")
+    made.create(_small(spark))
+    made.publish_view(name)
+    spark.sql(f"CREATE VIEW {name}_eights AS SELECT Name FROM {name} WHERE Class = 8")
+    VersionedTable.named(spark, name).update("Name = 'mara'", {"Class": "8"})
+    assert spark.table(f"{name}_eights").count() == 5
+    src = spark.createDataFrame([("quill", 1), ("new", 8)], "Name string, Class bigint")
+    table = VersionedTable.named(spark, f"default.{name}")
+    table.merge(src, on=["Name"], update={"Class": "Class"}, insert={"Name": "Name", "Class": "Class"})
+    assert spark.table(f"{name}_eights").count() == 5 and _bag(spark.table(name)) == _bag(made.read())
+    # A change made by path shows too, with its new column.
+    made.append(src.withColumn("extra", F.lit(1)), merge_schema=True)
+    assert spark.table(name).columns == ["Name", "Class", "extra"]
+    assert spark.table(name).where("extra IS NULL").count() == 9
+    assert [r.version for r in table.history().collect()] == [3, 2, 1, 0]
+    assert table.vacuum().count() == 0
+    made.overwrite(made.read().limit(0))
+    assert spark.table(name).count() == 0
+
+
 def test_update_rewrites_only_touched_files(spark):
     t = VersionedTable(spark, run_folder(spark, "t-files"))
     t.create(_small(spark).where("Class <= 4").coalesce(1))
