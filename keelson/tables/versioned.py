@@ -44,8 +44,6 @@ NAMES = "_names"
 ROOT_PROPERTY = "keelson.root"
 DEFAULT_RETENTION_HOURS = 7 * 24
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Largest number of merge keys turned into an IN filter on the target scan.
-IN_LIST_LIMIT = 1_000
 
 
 class TableExistsError(RuntimeError):
@@ -339,7 +337,15 @@ class VersionedTable:
         """
         c = self.commit()
         src = source.select(*[F.col(f"`{n}`").alias(f"__s_{n}") for n in source.columns])
-        src = src.withColumn("__s_present", F.lit(True))
+        # Several steps read the source; it is computed once.
+        src = src.withColumn("__s_present", F.lit(True)).persist()
+        try:
+            return self._merge(c, src, on, update, insert, check_unique, commit_parameters or {})
+        finally:
+            src.unpersist()
+
+    def _merge(self, c: Commit, src: DataFrame, on: list[str], update: dict[str, str] | None,
+               insert: dict[str, str] | None, check_unique: bool, commit_parameters: dict) -> Commit:
         key_ok = None
         for k in on:
             t = F.col(f"__s_{k}").isNotNull()
@@ -348,13 +354,6 @@ class VersionedTable:
         # One scan of the target's key columns finds the files holding a matching row.  Every
         # later step reads only those files: a key that matches lies in one of them.
         scan = self._scan_with_file(c)
-        if len(on) == 1:
-            # A small change set also becomes an IN filter that reaches the Parquet reader,
-            # whose row-group statistics then skip data of a table clustered by the key.
-            # Only a source proven to hold at most IN_LIST_LIMIT keys is collected.
-            few = keyed_src.select(f"__s_{on[0]}").distinct().limit(IN_LIST_LIMIT + 1).collect()
-            if len(few) <= IN_LIST_LIMIT:
-                scan = scan.where(F.col(f"`{on[0]}`").isin([r[0] for r in few]))
         cond = None
         for k in on:
             t = scan[f"`{k}`"] == keyed_src[f"__s_{k}"]
@@ -373,7 +372,7 @@ class VersionedTable:
                 dup_cond = t if dup_cond is None else dup_cond & t
             if dup.join(part_keys, dup_cond, "left_semi").limit(1).count() > 0:
                 raise AmbiguousMergeError("several source rows match the same target row")
-        params = {"predicate": " AND ".join(f"t.{k} = s.{k}" for k in on), **(commit_parameters or {})}
+        params = {"predicate": " AND ".join(f"t.{k} = s.{k}" for k in on), **commit_parameters}
         # Rewritten files: every row of a touched file, matched ones updated.
         rewritten = None
         if touched_entries:
