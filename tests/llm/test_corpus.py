@@ -12,6 +12,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,19 @@ def test_leaks_are_found_with_other_case_marks_and_one_word_changed(spark, docs)
     assert decontamination.drop_leaks(every, items).count() == every.count() - 2
 
 
+@pytest.mark.parametrize("words", [9, 26, 32, 40, 48, 59, 94])
+def test_leaks_are_found_wherever_words_were_changed(words):
+    item = [f"q{i}" for i in range(words)]
+    benchmark = decontamination.Benchmark.of(pd.DataFrame({"item_id": [1], "text": [" ".join(item)]}))
+    changed = [item[1:], item[:-1]]
+    if words > 9:
+        changed += [["other", *item[1:-1], "other"], item[1:-1]]
+    if words > 50:
+        changed += [[*item[:i], "other", *item[i + 1 :]] for i in range(words)]
+    found = benchmark.search(pa.array([" ".join(c) for c in changed]), 0.8)
+    assert found["row"].tolist() == list(range(len(changed)))
+
+
 @pytest.mark.parametrize("frequent", [0, 1, 12, 65_535])
 def test_language_model_equals_brute_force(docs, frequent):
     words = [(r.doc_id, r.text, plain(r.text)) for r in docs.collect()]
