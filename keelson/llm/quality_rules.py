@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import words as W
-from keelson.llm.frames import below, labelled, read
+from keelson.llm.frames import labelled, read
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+N_RATIOS = 5
 
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, np.uint8))
 _IS_UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -182,27 +183,42 @@ def calibrate(scores: np.ndarray, good: np.ndarray, lose: float) -> float:
     return float((cuts[best] + after) / 2)
 
 
+def ratio_bounds(docs: DataFrame) -> np.ndarray:
+    """The least and the largest value of each ratio over all documents that pass the plain rules.
+
+    Has no rows if no document passes.
+    """
+
+    def bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = rule_counts(batch.column("text"))
+            x = ratios(counts[~base_failed(counts)])
+            if len(x):
+                ratio = pa.array(np.arange(x.shape[1]))
+                yield pa.record_batch([ratio, pa.array(x.min(axis=0)), pa.array(x.max(axis=0))], ["ratio", "low", "high"])
+
+    found = docs.select("text").mapInArrow(bounds, "ratio long, low double, high double")
+    rows = found.groupBy("ratio").agg(F.min("low"), F.max("high")).orderBy("ratio").collect()
+    return np.array([r[1:] for r in rows]).T if rows else np.zeros((0, N_RATIOS))
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
-    sample_rows: int = 20_000,
     label_rows: int = 20_000,
     lose: float = 0.005,
 ) -> IsolationForest:
     """Grow a forest over good labelled documents and set its threshold from all labelled ones.
 
-    A sample of the corpus tells how far each ratio reaches.  Both samples are drawn by hash and
-    have about the given number of rows at any corpus size; only their statistics reach the
-    driver.  Without good labelled documents nothing is rejected.
+    All documents tell how far each ratio reaches.  The labelled ones are a sample drawn by hash,
+    of about the given number of rows at any corpus size; only their statistics reach the driver.
+    Without good labelled documents nothing is rejected.
     """
-    share = sample_rows / max(1, docs.count())
-    texts = docs.select("text").where(below(F.xxhash64("text", F.lit(5)), share))
-    sample = texts.mapInArrow(_counts_only, _COUNT_SCHEMA).toPandas()
     known = labelled(docs, labels, "quality", label_rows, train_only=False).select("label", "text")
     known = known.mapInArrow(_counts_only, "label int, " + _COUNT_SCHEMA).toPandas()
     known = known[~base_failed(known)]
     x, good = ratios(known), known["label"].to_numpy() == 1
-    reach = np.concatenate([ratios(sample[~base_failed(sample)]), x, np.zeros((1, x.shape[1]))])
+    reach = np.concatenate([ratio_bounds(docs), x, np.zeros((1, x.shape[1]))])
     forest = grow_forest(x[good], np.array([reach.min(axis=0), reach.max(axis=0)]))
     forest.threshold = calibrate(forest.score(x), good, lose)
     return forest

@@ -85,6 +85,15 @@ def test_forest_rejects_what_good_rows_never_have():
     assert (forest.score(good) > threshold).mean() <= 0.01
 
 
+def test_ratio_bounds_hold_the_one_odd_document_among_many(spark):
+    usual = spark.range(30_000).select(F.concat_ws(" ", *[F.concat(F.lit(f"w{i}x"), "id") for i in range(20)]).alias("text"))
+    odd = " ".join(f"{i:050d}" for i in range(20))
+    every = usual.union(spark.createDataFrame([(odd,), ("short",), (None,)], "text string"))
+    low, high = quality_rules.ratio_bounds(every)
+    assert high[-1] == pytest.approx(math.log(50)) and low[-1] < math.log(9)
+    assert quality_rules.ratio_bounds(every.limit(0)).shape == (0, len(high))
+
+
 def test_similar_texts_equal_brute_force(docs):
     sets, copies = {}, Counter(r.text for r in docs.select("text").collect())
     for text in copies:
