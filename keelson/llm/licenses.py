@@ -28,19 +28,26 @@ EXACT = {
     "all rights reserved": "reserved",
 }
 
-#: Longer statements, of which small changes are tolerated.
+#: Names and texts of licenses.  Names of up to three words must stand word for word; in texts
+#: small changes are tolerated.  As with "cc by", a name may be part of a narrower license's name.
 STATEMENTS = {
-    "released under the mit license": "mit",
+    "mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software"
     " and associated documentation files": "mit",
-    "licensed under the apache license version": "apache",
+    "apache license": "apache",
+    "apache 2 0 license": "apache",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
     "redistribution and use in source and binary forms with or without modification are permitted"
     " provided that the following conditions are met": "bsd",
-    "subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under cc by sa": "cc-by-sa",
-    "licensed under a creative commons attribution license": "cc-by",
-    "dedicated to the public domain": "public-domain",
+    "mozilla public license": "mpl",
+    "cc by nc": "cc-by-nc",
+    "cc by sa": "cc-by-sa",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "the public domain": "public-domain",
     "this program is free software you can redistribute it and or modify it under the terms of the"
     " gnu general public license": "gpl",
 }
@@ -131,7 +138,8 @@ def scan_licenses(
     )
     # Votes for beginnings close to each other are one occurrence with words added or left out.
     along = Over.partitionBy("key", "template").orderBy("begin")
-    apart = F.col("exact") | (F.col("begin") - F.coalesce(F.lag("begin").over(along), F.lit(-99)) > DRIFT)
+    whole = F.col("exact") | (F.col("grams") == 1)
+    apart = whole | (F.col("begin") - F.coalesce(F.lag("begin").over(along), F.lit(-99)) > DRIFT)
     spans = (
         votes.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(along))

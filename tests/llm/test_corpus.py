@@ -190,10 +190,26 @@ def test_licenses_are_found_at_their_words(docs):
     rows, spans = licenses.scan_licenses(docs)
     assert rows.count() == docs.count()
     got = {(r.label, r.exact, r.first_word) for r in spans.collect()}
-    assert {("cc-by", True, 2), ("reserved", True, 7), ("cc-by-nc", False, 0)} <= got
+    assert {("cc-by", True, 2), ("reserved", True, 7), ("cc-by-nc", False, 2)} <= got
     assert not any(label in ("gpl", "mit") for label, *_ in got)
 
 
+def test_licenses_are_found_in_their_usual_wordings(spark):
+    wordings = {
+        "Licensed under the MIT license.": {"mit"}, "MIT License\n\nCopyright (c) 2020": {"mit"},
+        "Released under the Apache License 2.0": {"apache"}, "Under the Apache 2.0 license": {"apache"},
+        "See the BSD 3-Clause License": {"bsd"}, "This file is under the Mozilla Public License": {"mpl"},
+        "Shared as CC BY-SA 4.0": {"cc-by", "cc-by-sa"}, "Released into the public domain": {"public-domain"},
+        "Creative Commons Attribution 4.0 International": {"cc-by"}, "A license to drive in public": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(wordings)), "doc_id long, text string")
+    rows, spans = licenses.scan_licenses(docs)
+    got = {i: set() for i in range(len(wordings))}
+    for row in rows.join(spans, "key").collect():
+        got[row.doc_id].add(row.label)
+    assert list(got.values()) == list(wordings.values())
+
+
 @pytest.mark.parametrize("version", ["1", "2"])
 def test_archives_round_trip(spark, version):
     pages = ["<p>a</p>", "<p>a</p>", "", "line\r\n\r\nWARC/1.1\r\n", "é" * 3_000, "<p>a</p>"]
