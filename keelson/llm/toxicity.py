@@ -1,7 +1,7 @@
 """Scoring documents for toxicity by their nearest labelled examples.
 
-Words that toxic examples have far more often than others span a small space, in which documents
-and examples are TF-IDF vectors.  A document's score is the vote of its nearest examples by
+Words that toxic examples have far more often than others span a space, in which documents and
+examples are sparse TF-IDF vectors.  Rare words count too, if only toxic examples have them.  A document's score is the vote of its nearest examples by
 cosine, nearer ones counting more; the examples are the evidence.
 
 The search is exact.  Examples lie in blocks, and the index knows each word's largest weight in
@@ -23,67 +23,91 @@ from pyspark.sql import functions as F
 from keelson.llm import words as W
 from keelson.llm.frames import held_out, labelled, read, settled
 
-#: Words in the space at most, and how many standard deviations mark a word.
-MOST_WORDS = 1_024
+#: How many standard deviations mark a word, and how many toxic examples must have it.
 MARKED_BY = 5.0
+LEAST_TOXIC = 3
 NEIGHBOURS = 25
 BLOCK = 64
 #: Examples' worth of the overall share that every vote is mixed with.
 DOUBT = 0.5
 
 
-def term_counts(column: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """How often each text has each of the (sorted) terms."""
-    parts = [np.zeros((0, len(terms)), dtype=np.float32)]
-    for texts in W.slices(column):
+def term_counts(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which texts have which of the (sorted) terms how often: text, term and times, in order."""
+    parts = [np.zeros((3, 0), dtype=np.int64)]
+    for texts in W.slices(column) if len(terms) else ():
         words = W.split(texts, W.PLAIN, W.LOWER)
-        out = np.zeros((len(texts), len(terms)), dtype=np.float32)
-        if len(terms):
-            at = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
-            hit = np.flatnonzero(terms[at] == words.hashes)
-            np.add.at(out, (words.rows[hit], at[hit]), 1)
-        parts.append(out)
-    return np.concatenate(parts)
+        at = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
+        hit = np.flatnonzero(terms[at] == words.hashes)
+        pairs, times = np.unique((words.rows[hit] + texts.first_row) * len(terms) + at[hit], return_counts=True)
+        parts.append(np.array([pairs // len(terms), pairs % len(terms), times]))
+    rows, at, times = np.concatenate(parts, axis=1)
+    return rows, at, times
 
 
-def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Vectors of length 1; a text without any term has none."""
-    x = np.log1p(counts) * idf
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+def tf_idf(rows: np.ndarray, terms: np.ndarray, times: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weight of each text's terms; every text's vector has length 1."""
+    x = np.log1p(times) * idf[terms]
+    return x / np.maximum(np.sqrt(np.bincount(rows, x**2)), 1e-9)[rows]
 
 
 @dataclass
 class BlockMaxIndex:
-    """Inverted lists of example weights by term, in blocks, with the largest weight of each."""
+    """Sparse examples in blocks, and for each term its largest weight in the blocks that have it."""
 
-    weights: np.ndarray  # terms x examples
-    most: np.ndarray  # terms x blocks
+    first: np.ndarray  # the entries of example i are first[i] .. first[i + 1]
+    terms: np.ndarray
+    weights: np.ndarray
+    most_terms: np.ndarray  # sorted, with block and largest weight of each
+    most_blocks: np.ndarray
+    most: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
 
     @classmethod
-    def of(cls, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> BlockMaxIndex:
+    def of(
+        cls, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, ids: np.ndarray, labels: np.ndarray
+    ) -> BlockMaxIndex:
         """Index examples; similar ones share blocks, which makes the bounds tight."""
-        order = np.lexsort((ids, vectors.argmax(axis=1))) if len(ids) else np.zeros(0, np.int64)
-        vectors = vectors[order]
-        most = [vectors[i : i + BLOCK].max(axis=0) for i in range(0, len(vectors), BLOCK)]
-        most = np.array(most).T if most else np.zeros((vectors.shape[1], 0))
-        return cls(np.ascontiguousarray(vectors.T), most, ids[order], labels[order])
-
-    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        heaviest = np.full(len(ids), -1)
+        by_weight = np.lexsort((-terms, weights, rows))
+        heaviest[rows[by_weight]] = terms[by_weight]
+        order = np.lexsort((ids, heaviest))
+        rows = np.argsort(order)[rows]
+        by_row = np.argsort(rows, kind="stable")
+        rows, terms, weights = rows[by_row], terms[by_row], weights[by_row]
+        blocks = max(1, -(-len(ids) // BLOCK))
+        pairs, which = np.unique(terms * blocks + rows // BLOCK, return_inverse=True)
+        most = np.zeros(len(pairs))
+        np.maximum.at(most, which, weights)
+        first = np.searchsorted(rows, np.arange(len(ids) + 1))
+        return cls(first, terms, weights, pairs // blocks, pairs % blocks, most, ids[order], labels[order])
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples, ties by position; none at cosine 0."""
-        terms = np.flatnonzero(query)
-        bound = query[terms] @ self.most[terms]
+        low, high = (np.searchsorted(self.most_terms, terms, side=s) for s in ("left", "right"))
+        entries = W.runs(low, high - low)
+        bound = np.bincount(self.most_blocks[entries], self.most[entries] * np.repeat(weights, high - low))
+        query = np.zeros(1 + max(self.terms.max(initial=0), terms.max(initial=0)))
+        query[terms] = weights
         at, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(at) == k and bound[block] < score[-1]):
+        order, step = np.argsort(-bound, kind="stable"), 4
+        while len(order):
+            # Bounds and cosines are added up in different orders, so they may differ by rounding.
+            least = score[-1] - 1e-9 if len(at) == k else 0
+            blocks, order = order[:step], order[step:]
+            blocks = blocks[(bound[blocks] > 0) & (bound[blocks] >= least)]
+            if not len(blocks):
                 break
-            part = slice(block * BLOCK, (block + 1) * BLOCK)
-            found = query[terms] @ self.weights[terms, part]
-            at = np.concatenate([at, np.arange(block * BLOCK, block * BLOCK + len(found))])
-            score = np.concatenate([score, found])
-            order = np.lexsort((at, -score))[:k]
-            at, score = at[order], score[order]
+            found = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            found = found[found < len(self.ids)]
+            counts = self.first[found + 1] - self.first[found]
+            entries = W.runs(self.first[found], counts)
+            near = query[self.terms[entries]] * self.weights[entries]
+            near = np.bincount(np.repeat(np.arange(len(found)), counts), near, minlength=len(found))
+            at, score = np.concatenate([at, found]), np.concatenate([score, near])
+            best = np.lexsort((at, -score))[:k]
+            at, score, step = at[best], score[best], 4 * step
         return at[score > 0], score[score > 0]
 
 
@@ -99,25 +123,29 @@ class Examples:
 
     def vote(self, column: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Score of each text and the ids of up to three nearest examples."""
-        vectors = tf_idf(term_counts(column, self.terms), self.idf).astype(np.float32)
-        different, which = np.unique(vectors, axis=0, return_inverse=True)
-        scores, evidence = np.full(len(different), self.plain_share), [[] for _ in different]
-        for i, query in enumerate(different):
-            if query.any():
-                at, near = self.index.nearest(query, NEIGHBOURS)
-                weight = near**2
-                toxic = (weight * self.index.labels[at]).sum() + DOUBT * self.share
-                scores[i] = toxic / (weight.sum() + DOUBT)
-                evidence[i] = self.index.ids[at[:3]].tolist()
-        which = which.ravel()
-        return scores[which], [evidence[i] for i in which]
+        rows, terms, times = term_counts(column, self.terms)
+        weights = tf_idf(rows, terms, times, self.idf)
+        scores, evidence = np.full(len(column), self.plain_share), [[] for _ in range(len(column))]
+        texts, first = np.unique(rows, return_index=True)
+        known = {}
+        for i, low, high in zip(texts, first, np.searchsorted(rows, texts, side="right"), strict=True):
+            own = terms[low:high], weights[low:high]
+            if own[1].any():
+                key = own[0].tobytes(), times[low:high].tobytes()
+                if key not in known:
+                    at, near = self.index.nearest(*own, NEIGHBOURS)
+                    weight = near**2
+                    toxic = (weight * self.index.labels[at]).sum() + DOUBT * self.share
+                    known[key] = toxic / (weight.sum() + DOUBT), self.index.ids[at[:3]].tolist()
+                scores[i], evidence[i] = known[key]
+        return scores, evidence
 
 
 def marked_words(known: DataFrame) -> np.ndarray:
     """Hashes of the words that mark toxic documents among labelled ones (label, text).
 
     A word is marked if the share of toxic documents with it is above that of the others by
-    MARKED_BY standard deviations, and at least three of them and 1.5 % have it.
+    MARKED_BY standard deviations, and at least LEAST_TOXIC of them have it.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +166,8 @@ def marked_words(known: DataFrame) -> np.ndarray:
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     apart = F.col("toxic") / toxic - (F.col("n") - F.col("toxic")) / (n - toxic)
     spread = F.sqrt(F.col("n") / n * (1 - F.col("n") / n) * (1 / toxic + 1 / (n - toxic)) + 1e-12)
-    marked = counts.where(F.col("toxic") >= max(3, 0.015 * toxic)).withColumn("by", apart / spread).where(F.col("by") > MARKED_BY)
-    rows = marked.orderBy(F.desc("by"), "word").limit(MOST_WORDS).select("word").collect()
+    marked = counts.where(F.col("toxic") >= LEAST_TOXIC).where(apart / spread > MARKED_BY)
+    rows = marked.select("word").collect()
     return np.sort(np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64))
 
 
@@ -149,7 +177,7 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), dtype=np.int64)
         for batch in batches:
-            total += (term_counts(batch.column("text"), terms) > 0).sum(axis=0)
+            total += np.bincount(term_counts(batch.column("text"), terms)[1], minlength=len(terms))
         yield pa.record_batch([pa.array(np.arange(len(terms))), pa.array(total)], ["term", "n"])
 
     found = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n"))
@@ -167,21 +195,27 @@ def gather_examples(docs: DataFrame, labels: DataFrame, label_rows: int = 20_000
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [x.tobytes() for x in term_counts(batch.column("text"), terms)]
+            rows, at, times = term_counts(batch.column("text"), terms)
+            bounds = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)), pa.int32())
             yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("label"), pa.array(rows, pa.binary())],
-                ["doc_id", "label", "x"],
+                [batch.column("doc_id"), batch.column("label"),
+                 *(pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (at, times))],
+                ["doc_id", "label", "terms", "times"],
             )
 
-    sample = known.select("doc_id", "label", "text").mapInArrow(count, "doc_id long, label int, x binary")
-    plain = F.col("x") == F.lit(bytes(4 * len(terms)))
+    sample = known.select("doc_id", "label", "text").mapInArrow(
+        count, "doc_id long, label int, terms array<long>, times array<long>"
+    )
+    plain = F.size("terms") == 0
     n, toxic, n_plain, toxic_plain = (
         x or 0 for x in sample.agg(F.count("*"), F.sum("label"), F.count_if(plain),
                                    F.sum(F.when(plain, F.col("label")))).first()
     )
     rows = sample.where(~plain).toPandas()
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), len(terms))
-    index = BlockMaxIndex.of(tf_idf(x, idf), rows["doc_id"].to_numpy(), rows["label"].to_numpy())
+    of = np.repeat(np.arange(len(rows)), rows["terms"].map(len).to_numpy(np.int64))
+    at, times = (np.concatenate([*rows[c], np.zeros(0, np.int64)]) for c in ("terms", "times"))
+    weights = tf_idf(of, at, times, idf)
+    index = BlockMaxIndex.of(of, at, weights, rows["doc_id"].to_numpy(), rows["label"].to_numpy())
     return Examples(terms, idf, index, (toxic_plain + 0.5) / (n_plain + 10), (toxic + 0.5) / (n + 10))
 
 

@@ -230,14 +230,25 @@ def test_archives_round_trip(spark, version):
 
 def test_block_index_equals_full_search():
     rng = np.random.default_rng(5)
-    x = toxicity.tf_idf(rng.random((700, 12)) * (rng.random((700, 12)) < 0.2), np.ones(12))
-    index = toxicity.BlockMaxIndex.of(x, np.arange(700), np.zeros(700))
+    x = rng.random((700, 12)) * (rng.random((700, 12)) < 0.2)
+    rows, terms = np.nonzero(x)
+    x[rows, terms] = toxicity.tf_idf(rows, terms, x[rows, terms], np.ones(12))
+    index = toxicity.BlockMaxIndex.of(rows, terms, x[rows, terms], np.arange(700), np.zeros(700))
     for query in x[:40]:
-        _, near = index.nearest(query, 10)
+        _, near = index.nearest(np.flatnonzero(query), query[query > 0], 10)
         want = np.sort(x @ query)[::-1][:10]
         assert near == pytest.approx(want[want > 0])
 
 
+def test_a_rare_word_that_only_toxic_examples_have_counts(spark):
+    text = F.when(F.col("id") % 1_000 == 0, "plain rare").when(F.col("id") % 10 == 0, "plain bad").otherwise("plain")
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    scores = toxicity.score_toxicity(docs, toxicity.gather_examples(docs, labels))
+    assert scores.where("doc_id % 1000 = 0").agg(F.min("score")).first()[0] > 0.9
+    assert scores.where("doc_id % 10 > 0").agg(F.max("score")).first()[0] < 0.1
+
+
 def test_network_learns_and_single_labels_give_a_flat_score():
     rng = np.random.default_rng(6)
     x = rng.normal(size=(1_000, 4))
