@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from keelson.llm.groups import group_starts, whole_groups
 from keelson.llm.words import runs
@@ -224,7 +225,9 @@ def cheapest_edits(
     return Edits(np.concatenate([[0], np.cumsum(lengths)]), letter[at], hops[0][at] % states, costs.ravel()[start])
 
 
-AUDIT_FIELDS = "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, roles string"
+AUDIT_FIELDS = (
+    "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, roles string"
+)
 
 
 def _per_group(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -357,32 +360,51 @@ def _with_plans(turns: DataFrame, order: RoleOrder) -> DataFrame:
         "conv_id", F.col("plan").isNull(), *_in_order()).select("conv_id", "plan", "role", "text")
 
 
+def _batches_of(rows: Iterable[tuple], schema: pa.Schema, size: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of bounded length and size."""
+    held, total = [], 0
+    for row in rows:
+        held.append(row)
+        total += size(row)
+        if len(held) >= 10_000 or total > 1 << 24:
+            yield _batch(held, schema)
+            held, total = [], 0
+    if held:
+        yield _batch(held, schema)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), schema, strict=True)],
+        schema=schema)
+
+
+def _schema(turns: DataFrame, fields: str) -> T.StructType:
+    """conv_id as in the input, and further fields."""
+    schema = T.StructType().add("conv_id", turns.schema["conv_id"].dataType)
+    for field in fields.split(", "):
+        schema.add(*field.split())
+    return schema
+
+
 def repair(turns: DataFrame, order: RoleOrder = CHAT) -> DataFrame:
     """The repaired conversations: conv_id, place (from 0), edit, role, text.
 
     Handles rows as :func:`audit` does.
     """
-    kind = turns.schema["conv_id"].dataType
-    schema = T.StructType([T.StructField("conv_id", kind)]).add("place", "long").add("edit", "string").add(
-        "role", "string").add("text", "string")
+    schema = _schema(turns, "place long, edit string, role string, text string")
+    arrow = to_arrow_schema(schema)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, names, place, size = [], ["conv_id", "place", "edit", "role", "text"], 0, 0
-        for row in _repaired_rows(order, batches):
-            if row[1] is not None:
-                place = 0
-                continue
-            out.append((row[0], place, *row[2:]))
-            place, size = place + 1, size + len(row[4])
-            if len(out) >= 10_000 or size > 1 << 24:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in out], schema=arrow)
-                out, size = [], 0
-        if out:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in out], schema=arrow)
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        place = 0
+        for conv, plan, *row in _repaired_rows(order, batches):
+            if plan is None:
+                yield conv, place, *row
+            place = 0 if plan is not None else place + 1
 
-    from pyspark.sql.pandas.types import to_arrow_schema
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches_of(placed(batches), arrow, lambda row: len(row[-1]))
 
-    arrow = to_arrow_schema(schema, timezone="UTC")
     return _with_plans(turns, order).mapInArrow(write, schema)
 
 
@@ -391,33 +413,23 @@ def repair_report(turns: DataFrame, order: RoleOrder = CHAT) -> DataFrame:
 
     The hash runs over the repaired rows as ``role:text``, joined by line breaks.
     """
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    fields = [x.split()[0] for x in AUDIT_FIELDS.split(", ")]
-
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convs, plans, hashes = [], [], []
-        digest, separator = None, b""
-
-        def done() -> pa.RecordBatch:
-            columns = [pa.array([p[f] for p in plans]) for f in fields]
-            return pa.RecordBatch.from_arrays([pa.array(convs), *columns, pa.array(hashes)],
-                                              names=["conv_id", *fields, "repaired_sha256"])
-
-        for row in _repaired_rows(order, batches):
-            if row[1] is not None:
-                if digest:
-                    hashes.append(digest.hexdigest())
-                if len(convs) >= 10_000:
-                    yield done()
-                    convs, plans, hashes = [], [], []
-                convs.append(row[0])
-                plans.append(row[1])
-                digest, separator = hashlib.sha256(), b""
-            else:
-                digest.update(separator + f"{row[3]}:{row[4]}".encode())
+    schema = _schema(turns, f"{AUDIT_FIELDS}, repaired_sha256 string")
+    arrow = to_arrow_schema(schema)
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        head, digest, separator = None, hashlib.sha256(), b""
+        for conv, plan, *row in _repaired_rows(order, batches):
+            if plan is None:
+                digest.update(separator + f"{row[1]}:{row[2]}".encode())
                 separator = b"\n"
-        if digest:
-            hashes.append(digest.hexdigest())
-            yield done()
+                continue
+            if head:
+                yield *head, digest.hexdigest()
+            head, digest, separator = (conv, *plan.values()), hashlib.sha256(), b""
+        if head:
+            yield *head, digest.hexdigest()
 
-    return _with_plans(turns, order).mapInArrow(report, f"conv_id {kind}, {AUDIT_FIELDS}, repaired_sha256 string")
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches_of(hashed(batches), arrow, lambda row: len(row[-3]))
+
+    return _with_plans(turns, order).mapInArrow(write, schema)

@@ -271,7 +271,9 @@ def _range_parts(edges: dict[int, tuple[int, int]]) -> Callable[[Iterable[pa.Rec
     return find
 
 
-NODE_COLUMNS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
+NODE_COLUMNS = [
+    "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256",
+]
 
 
 def prefix_tree(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
@@ -301,6 +303,7 @@ def prefix_tree(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
     within = parts.where(F.col("key").isNull())
     # Nodes right below a spread one learn its id once its parts have met.
     parents = spread.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("parent_conv_id"))
-    hanging = within.where(F.col("parent_key").isNotNull()).drop("key", "parent_conv_id").unionByName(spread.drop("key"))
+    hanging = within.where(F.col("parent_key").isNotNull()).drop("key", "parent_conv_id")
+    hanging = hanging.unionByName(spread.drop("key"))
     return within.where(F.col("parent_key").isNull()).select(*NODE_COLUMNS).unionByName(
         hanging.join(parents, "parent_key", "left").select(*NODE_COLUMNS))
