@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.chain_model import ChainModel, best_tags, fit
@@ -323,10 +323,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_personal_data(read(spark, folder, "documents"), train(labelled_sentences()))
 
-    def joined(spans: str):
+    def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("exact", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.col("exact.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in PATTERN_KINDS]
     exact_hash = F.sha2(joined("exact"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, exact_hash, joined("spans").alias("spans"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
 import re
 
@@ -98,3 +100,18 @@ def test_rows_of_every_kind(spark, model):
     assert personal_data.find_personal_data(docs.limit(0), model).count() == 0
     named = docs.select(docs.doc_id.cast("string").alias("doc_id"), "text")
     assert personal_data.find_personal_data(named, model).where("doc_id = '3'").count() == 2
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_documents(spark, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = personal_data.document_personal_data(spark, folder).collect()
+    assert len(found) >= len(texts)
+    for row in found:
+        exact = plain_spans(texts[row.doc_id] or "")
+        joined = ",".join(f"{kind}:{start}:{end}" for kind, start, end in exact)
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        counts = [row.n_email, row.n_ip, row.n_card, row.n_phone]
+        assert counts == [sum(s[0] == kind for s in exact) for kind in personal_data.PATTERN_KINDS]
+        assert set(filter(None, joined.split(","))) <= set(row.spans.split(","))
