@@ -7,6 +7,7 @@ Data never flows through these helpers.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -91,6 +92,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a new text in the place of a small metadata file; readers see the old or the new one."""
+    temporary = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_text(spark, temporary, text)
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        jvm.java.net.URI(path), spark.sparkContext._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files.rename(jvm.org.apache.hadoop.fs.Path(temporary), jvm.org.apache.hadoop.fs.Path(path), overwrite)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small metadata file written by :func:`write_text`."""
     fs, jpath = _fs_and_path(spark, path)

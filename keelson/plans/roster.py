@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.names import handle_key
 from keelson.functions.strict_json import read_object
 from keelson.plans import landing
 from keelson.session import run_folder
@@ -198,6 +199,29 @@ def roster_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return roster(spark, folder).groupBy("Class").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def latest_handle_changes(changes: DataFrame) -> DataFrame:
+    """Of the changes whose Names are spellings of one handle, the newest; and every change without a Name."""
+    newest = changes.where(F.col("Name").isNotNull()).groupBy(handle_key("Name")).agg(
+        F.max_by(F.struct("Name", "Class"), "change_id").alias("c")).select("c.*")
+    return newest.unionByName(changes.where(F.col("Name").isNull()).select(*ROSTER_COLUMNS))
+
+
+def roster_named_upkeep(spark: SparkSession, folder: str, name: str | None = None, root: str | None = None) -> DataFrame:
+    """Append, update, merge and vacuum the roster by its name; returns the table read by it.
+
+    The merge matches all spellings of a handle and gives each matching row the newest Class.
+    """
+    name = name or f"roster_kept_{uuid.uuid4().hex[:10]}"
+    VersionedTable.append_named(spark, name, roster(spark, folder), root or run_folder(spark, "roster-named"))
+    VersionedTable.named(spark, name).update(f"Class = {UPDATE_FROM_CLASS}", {"Class": str(UPDATE_TO_CLASS)})
+    VersionedTable.named(spark, name).merge_where(
+        latest_handle_changes(feeds.read_table(spark, folder, "roster_changes")),
+        handle_key("t.Name") == handle_key("s.Name"),
+        update={"Class": "s.Class"}, insert={"Name": "s.Name", "Class": "s.Class"})
+    VersionedTable.named(spark, name).vacuum()
+    return spark.table(name)
+
+
 def json_roster_records(landing_lines: DataFrame) -> DataFrame:
     """Newest (Name, Class) record per Name from the raw JSON-lines files.
 

@@ -166,3 +166,20 @@ SELECT path, field,
   COUNT(DISTINCT line_no) AS lines
 FROM kv GROUP BY ALL
 """
+
+# Matches on trimmed, lower-cased names, after Class 8 became 10.
+ROSTER_NAMED_UPKEEP_SQL = """
+WITH v1 AS (
+  SELECT Name, CASE WHEN Class = 8 THEN 10 ELSE Class END AS Class, lower(trim(Name, ' ')) AS handle FROM roster
+), latest AS (
+  SELECT lower(trim(Name, ' ')) AS handle, arg_max(Name, change_id) AS Name,
+         arg_max({'Class': Class}, change_id).Class AS Class
+  FROM roster_changes WHERE Name IS NOT NULL GROUP BY 1
+)
+SELECT t.Name, CASE WHEN l.handle IS NOT NULL THEN l.Class ELSE t.Class END AS Class
+FROM v1 t LEFT JOIN latest l ON t.handle = l.handle
+UNION ALL
+SELECT Name, Class FROM latest l WHERE NOT EXISTS (SELECT 1 FROM v1 t WHERE t.handle = l.handle)
+UNION ALL
+SELECT Name, Class FROM roster_changes WHERE Name IS NULL
+"""

@@ -23,6 +23,7 @@ One writer at a time is assumed.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import json
 import math
@@ -66,6 +67,15 @@ class NoSuchNameError(KeyError):
     pass
 
 
+@dataclass(frozen=True)
+class Erasure:
+    """What an erasure did to the current version, and the files that others have to delete."""
+
+    erased: int
+    kept: int
+    leftover: list[str]
+
+
 @dataclass
 class Commit:
     version: int
@@ -115,6 +125,18 @@ class VersionedTable:
     def _commit_path(self, version: int) -> str:
         return f"{self._log_dir()}/{version:020d}.json"
 
+    @classmethod
+    def append_named(cls, spark: SparkSession, name: str, rows: DataFrame, root: str) -> VersionedTable:
+        """Append rows to the table of this name; without one, a table is made at ``root`` and named."""
+        if _root_of(spark, plain_name(name)) is not None:
+            table = cls.named(spark, name)
+            table.append(rows)
+        else:
+            table = cls(spark, root)
+            table.create(rows, {"mode": "Append"})
+            table.publish_view(name)
+        return table
+
     def versions(self) -> list[int]:
         out = []
         for st in fs.list_dir(self.spark, self._log_dir()):
@@ -150,12 +172,15 @@ class VersionedTable:
         ):
             fs.delete(self.spark, tmp)
             raise RuntimeError(f"version {commit.version} of {self.root} was written concurrently")
+        self._point_views(commit)
+        return commit
+
+    def _point_views(self, commit: Commit) -> None:
         for entry in fs.list_dir(self.spark, f"{self.root}/{NAMES}"):
             name = entry.path.rsplit("/", 1)[-1]
             # Another session's catalog may not have the view, or use its name for something else.
             if _root_of(self.spark, name) == self.root:
                 self._point_view(name, commit)
-        return commit
 
     # ----------------------------------------------------------------- data files
     def _write(self, df: DataFrame, version: int) -> tuple[list[dict], int]:
@@ -335,79 +360,70 @@ class VersionedTable:
         NULL).  NULL keys never match, so such source rows insert.  With ``check_unique``, a
         key held by several source rows that match the target is an error.
         """
+        def named(columns: dict[str, str] | None) -> dict[str, str] | None:
+            return columns and {to: f"s.`{name}`" for to, name in columns.items()}
+
+        return self.merge_where(source, " AND ".join(f"t.`{k}` = s.`{k}`" for k in on), named(update),
+                                named(insert), check_unique, commit_parameters)
+
+    def merge_where(self, source: DataFrame, condition: Column | str, update: dict[str, Column | str] | None,
+                    insert: dict[str, Column | str] | None, check_unique: bool = True,
+                    commit_parameters: dict | None = None) -> Commit:
+        """Upsert ``source`` where a condition over both sides holds.
+
+        Condition and assignments are SQL text or Columns in which ``t`` is the table and ``s`` the
+        source.  Rows of the table that match take ``update``, the others stay; rows of the source that
+        match none are inserted with ``insert``, whose unlisted columns are NULL.  With
+        ``check_unique``, a table row that several source rows match is an error.
+
+        One pass over the table finds the files that hold a matching row.  Every later step reads
+        only those.
+        """
         c = self.commit()
-        src = source.select(*[F.col(f"`{n}`").alias(f"__s_{n}") for n in source.columns])
+        on = _expression(condition)
         # Several steps read the source; it is computed once.
-        src = src.withColumn("__s_present", F.lit(True)).persist()
+        src = source.withColumn("__present", F.lit(True)).persist()
         try:
-            return self._merge(c, src, on, update, insert, check_unique, commit_parameters or {})
+            s = src.alias("s")
+            touched = self._touched_files(self._scan_with_file(c).alias("t").join(s, on, "left_semi"))
+            entries = [f for f in c.files if f["path"] in {fs.qualify(self.spark, t) for t in touched}]
+            part = self._read_files(entries, c.schema).alias("t")
+            if check_unique and entries:
+                row = F.struct("_metadata.file_path", "_metadata.row_index")
+                twice = self._read_files(entries, c.schema).withColumn("__row", row).alias("t").join(s, on)
+                if not twice.groupBy("__row").count().where("count > 1").isEmpty():
+                    raise AmbiguousMergeError("several source rows match the same target row")
+            hit = F.col("s.__present").isNotNull()
+            rewritten = part.join(s, on, "left").select(*[
+                F.when(hit, _expression(update[f.name]).cast(f.dataType)).otherwise(_of("t", f.name)).alias(f.name)
+                if f.name in (update or {}) else _of("t", f.name) for f in c.schema.fields])
+            inserted = None
+            if insert is not None:
+                inserted = s.join(part, on, "left_anti").select(*[
+                    _expression(insert.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in c.schema.fields])
+            parameters = {"predicate": str(condition), **(commit_parameters or {})}
+            return self._rewrite(c, touched, rewritten, inserted, "MERGE", parameters)
         finally:
             src.unpersist()
 
-    def _merge(self, c: Commit, src: DataFrame, on: list[str], update: dict[str, str] | None,
-               insert: dict[str, str] | None, check_unique: bool, commit_parameters: dict) -> Commit:
-        key_ok = None
-        for k in on:
-            t = F.col(f"__s_{k}").isNotNull()
-            key_ok = t if key_ok is None else key_ok & t
-        keyed_src = src.where(key_ok)
-        # One scan of the target's key columns finds the files holding a matching row.  Every
-        # later step reads only those files: a key that matches lies in one of them.
-        scan = self._scan_with_file(c)
-        cond = None
-        for k in on:
-            t = scan[f"`{k}`"] == keyed_src[f"__s_{k}"]
-            cond = t if cond is None else cond & t
-        touched = self._touched_files(scan.join(keyed_src, cond, "left_semi"))
-        touched_q = {fs.qualify(self.spark, t) for t in touched}
-        touched_entries = [f for f in c.files if f["path"] in touched_q]
-        part = self._read_files(touched_entries, c.schema)
-        part_keys = part.select(*[F.col(f"`{k}`").alias(f"__t_{k}") for k in on]).where(
-            " AND ".join(f"__t_{k} IS NOT NULL" for k in on))
-        if check_unique and touched_entries:
-            dup = keyed_src.groupBy(*[f"__s_{k}" for k in on]).count().where(F.col("count") > 1)
-            dup_cond = None
-            for k in on:
-                t = dup[f"__s_{k}"] == part_keys[f"__t_{k}"]
-                dup_cond = t if dup_cond is None else dup_cond & t
-            if dup.join(part_keys, dup_cond, "left_semi").limit(1).count() > 0:
-                raise AmbiguousMergeError("several source rows match the same target row")
-        params = {"predicate": " AND ".join(f"t.{k} = s.{k}" for k in on), **commit_parameters}
-        # Rewritten files: every row of a touched file, matched ones updated.
-        rewritten = None
-        if touched_entries:
-            cond2 = None
-            for k in on:
-                t = part[f"`{k}`"] == keyed_src[f"__s_{k}"]
-                cond2 = t if cond2 is None else cond2 & t
-            joined = part.join(keyed_src, cond2, "left")
-            hit = F.col("__s_present").isNotNull()
-            exprs = []
-            for f in c.schema.fields:
-                if update and f.name in update:
-                    exprs.append(F.when(hit, F.col(f"__s_{update[f.name]}").cast(f.dataType))
-                                 .otherwise(F.col(f"`{f.name}`")).alias(f.name))
-                else:
-                    exprs.append(F.col(f"`{f.name}`"))
-            rewritten = joined.select(*exprs)
-        inserted = None
-        if insert is not None:
-            if touched_entries:
-                anti_cond = None
-                for k in on:
-                    t = src[f"__s_{k}"] == part_keys[f"__t_{k}"]
-                    anti_cond = t if anti_cond is None else anti_cond & t
-                new_rows = src.join(part_keys, anti_cond, "left_anti")
-            else:
-                new_rows = src
-            inserted = new_rows.select(*[
-                (F.col(f"__s_{insert[f.name]}").cast(f.dataType) if f.name in insert
-                 else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in c.schema.fields
-            ])
-        if rewritten is None:
-            rewritten = self.spark.createDataFrame([], c.schema)
-        return self._rewrite(c, touched, rewritten, inserted, "MERGE", params)
+    def replace(self, on: list[str], keys: DataFrame, rows: DataFrame) -> Commit:
+        """Put ``rows`` in the place of all rows whose ``on`` columns equal a row of ``keys``.
+
+        NULLs equal each other here.
+        """
+        c = self.commit()
+        same = _expression(" AND ".join(f"t.`{k}` <=> k.`{k}`" for k in on))
+        keys = keys.select(*[f"`{k}`" for k in on]).alias("k")
+        touched = self._touched_files(self._scan_with_file(c).alias("t").join(keys, same, "left_semi"))
+        entries = [f for f in c.files if f["path"] in {fs.qualify(self.spark, t) for t in touched}]
+        kept = self._read_files(entries, c.schema).alias("t").join(keys, same, "left_anti")
+        # Rows of the rewritten files are counted before the others leave.
+        before = self._read_files(entries, c.schema).count() if entries else 0
+        files, written = self._write(kept.unionByName(rows.select(*kept.columns)), c.version + 1)
+        gone = {f["path"] for f in entries}
+        return self._publish(Commit(
+            c.version + 1, _now_iso(), "REPLACE", {"on": ", ".join(on)}, c.num_rows - before + written, c.schema_json,
+            [f for f in c.files if f["path"] not in gone] + files))
 
     def overwrite(self, df: DataFrame, parameters: dict | None = None) -> Commit:
         """Replace the content with ``df`` as a new version (older versions stay readable)."""
@@ -445,6 +461,55 @@ class VersionedTable:
         return self._publish(Commit(c.version + 1, _now_iso(), "OPTIMIZE",
                                     {"zOrderBy": json.dumps(columns)}, rows, c.schema_json, files))
 
+    def erase(self, condition: Column | str) -> Erasure:
+        """Remove the rows where ``condition`` is true from every version, for good.
+
+        Files that hold such rows are written anew without them, and the versions that used the old
+        files use the new ones.  The old files are deleted, and so are files of no version
+        that hold such rows, if this object wrote them.  Those of earlier runs or other writers are returned
+        as ``leftover`` for their owner to delete.  A column that a version lacks is NULL in its rows.
+        """
+        commits = {v: self.commit(v) for v in self.versions()}
+        current = commits[max(commits)]
+        used = {}  # by file: the versions that list it
+        for v, c in commits.items():
+            for f in c.files:
+                used.setdefault(f["path"], []).append(v)
+        sizes = {st.path: st.size for folder in fs.list_dir(self.spark, f"{self.root}/{DATA}") if folder.is_dir
+                 for st in fs.list_dir(self.spark, folder.path)
+                 if not st.is_dir and st.path.rsplit("/", 1)[-1].startswith("part-")}
+        # Files with the same schema and the same versions are handled together.
+        alike: dict[tuple, list[dict]] = {}
+        for path, size in sizes.items():
+            versions = tuple(used.get(path, ()))
+            schema = commits[versions[0]].schema_json if versions else current.schema_json
+            alike.setdefault((versions, schema), []).append({"path": path, "size": size})
+        hit = F.coalesce(_expression(condition), F.lit(False))
+        gone: dict[str, int] = {}
+        fresh: dict[tuple, list[dict]] = {}
+        for (versions, schema), files in alike.items():
+            scope = dataclasses.replace(current, files=files, schema_json=schema)
+            erased = self._scan_with_file(scope).where(hit).groupBy("__file").count().collect()
+            gone.update({fs.qualify(self.spark, r["__file"]): r["count"] for r in erased})
+            touched = [f for f in files if f["path"] in gone]
+            if touched and versions:
+                fresh[versions], _ = self._write(self._read_files(touched, scope.schema).where(~hit), current.version)
+        for v, c in commits.items():
+            if any(f["path"] in gone for f in c.files):
+                c.num_rows -= sum(gone.get(f["path"], 0) for f in c.files)
+                c.files = [f for f in c.files if f["path"] not in gone] + [
+                    f for versions, files in fresh.items() if v in versions for f in files]
+                fs.replace_text(self.spark, self._commit_path(v), c.to_json())
+        erased_now = sum(n for path, n in gone.items() if current.version in used.get(path, ()))
+        if gone:
+            self._point_views(current)
+            self._publish(Commit(current.version + 1, _now_iso(), "ERASE", {}, current.num_rows, current.schema_json,
+                                 current.files))
+        for path in gone:
+            if path in self._own_files:
+                fs.delete(self.spark, path)
+        return Erasure(erased_now, current.num_rows, sorted(set(gone) - self._own_files))
+
     def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS,
                now: dt.datetime | None = None, dry_run: bool = False) -> DataFrame:
         """Find the data files that no version current within the retention needs.
@@ -489,6 +554,15 @@ class VersionedTable:
         return self.spark.createDataFrame(removable, "path string, size long, removed boolean")
 
 
+def _expression(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
+
+
+def _of(side: str, name: str) -> Column:
+    """A column of one side of a join, under its own name."""
+    return F.col(f"{side}.`{name}`").alias(name)
+
+
 def _root_of(spark: SparkSession, name: str) -> str | None:
     """The folder of the versioned table that a catalog name stands for, if it does."""
     if not spark.catalog.tableExists(name):

@@ -40,6 +40,7 @@ CASES = [
     (roster.roster_vacuum, roster_sql.ROSTER_VACUUM_SQL),
     (roster.roster_external_copy, roster_sql.ROSTER_EXTERNAL_COPY_SQL),
     (roster.roster_live_view, roster_sql.ROSTER_LIVE_VIEW_SQL),
+    (roster.roster_named_upkeep, roster_sql.ROSTER_NAMED_UPKEEP_SQL),
     (roster.roster_class_counts, roster_sql.ROSTER_CLASS_COUNTS_SQL),
     (roster.json_records_roster_upsert, roster_sql.JSON_RECORDS_ROSTER_UPSERT_SQL),
     (roster.json_to_table_convert, roster_sql.JSON_TO_TABLE_CONVERT_SQL),
