@@ -145,6 +145,18 @@ def contacts_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_winner_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts who sent a drawn token near its draw, once a UTC day, with their first such message."""
+    won = _matched(spark, folder).where((F.col("matches") > 0) & F.col("name").isNotNull())
+    # One row per sender and day meets the contacts, not every message.
+    first = won.groupBy(utc_day("event_ts_m").alias("day"), "name").agg(
+        F.min(F.struct("event_ts_m", "token")).alias("win"))
+    contacts = feeds.read_table(spark, folder, "contacts")
+    return first.join(contacts, F.col("name") == F.col("handle")).select(
+        "day", "contact_id", full_name("first_name", "last_name").alias("full_name"),
+        F.col("win.event_ts_m").alias("first_win_ts"), "win.token")
+
+
 OFFSET_BIN_SECONDS = 30
 
 

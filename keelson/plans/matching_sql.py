@@ -114,3 +114,11 @@ FROM per_name GROUP BY 1 HAVING COUNT(*) >= 2
 CONTACT_FULL_NAME_SQL = """
 SELECT contact_id, first_name || ' ' || last_name AS full_name FROM contacts
 """
+
+DAILY_WINNER_LIST_SQL = "WITH " + MATCHED_CTES + """
+SELECT CAST(make_timestamp(epoch_us(event_ts_m)) AS DATE) AS day, c.contact_id,
+       c.first_name || ' ' || c.last_name AS full_name,
+       min(event_ts_m) AS first_win_ts, arg_min(token, (event_ts_m, token)) AS token
+FROM matched m JOIN contacts c ON c.handle = m.name
+WHERE matches > 0 GROUP BY ALL
+"""
