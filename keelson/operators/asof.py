@@ -41,8 +41,8 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_key: str, right_key: st
         Window.unboundedPreceding, Window.currentRow)
     in_block = both.withColumn("__latest", F.max(_CHANGE).over(so_far)).where(F.col("__row").isNotNull())
     earlier = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = both.where(F.col(_KEY).isNotNull()).groupBy(_KEY, _BLOCK).agg(F.max(_CHANGE).alias("__block_latest")).select(
-        _KEY, _BLOCK, F.max("__block_latest").over(earlier).alias("__carried"))
+    blocks = both.where(F.col(_KEY).isNotNull()).groupBy(_KEY, _BLOCK).agg(F.max(_CHANGE).alias("__latest"))
+    carried = blocks.select(_KEY, _BLOCK, F.max("__latest").over(earlier).alias("__carried"))
     joined = in_block.join(carried, [_KEY, _BLOCK], "left")
     latest = F.coalesce("__latest", "__carried")
     return joined.select("__row.*", latest["take"].alias(found))

@@ -122,3 +122,38 @@ SELECT CAST(make_timestamp(epoch_us(event_ts_m)) AS DATE) AS day, c.contact_id,
 FROM matched m JOIN contacts c ON c.handle = m.name
 WHERE matches > 0 GROUP BY ALL
 """
+
+# Match counts over all arrived messages and over those that the watermark had not passed.
+MATCH_COUNT_CORRECTIONS_SQL = "WITH " + DECODED_CTES + """,
+p AS (
+  SELECT people.*, epoch_us(arrived_at) // 120000000 AS batch
+  FROM people JOIN person_arrivals USING (topic, partition, "offset")
+), d AS (
+  SELECT draws.*, epoch_us(arrived_at) // 120000000 AS batch
+  FROM draws JOIN token_arrivals USING (topic, partition, "offset")
+), latest AS (
+  SELECT batch, max(p) AS p, max(d) AS d FROM (
+    SELECT batch, epoch_us(event_ts_m) AS p, NULL AS d FROM p UNION ALL SELECT batch, NULL, epoch_us(event_ts) FROM d)
+  GROUP BY batch
+), seen AS (
+  SELECT batch, max(p) OVER w AS p, max(d) OVER w AS d FROM latest
+  WINDOW w AS (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), marks AS (
+  SELECT batch, CASE WHEN p IS NOT NULL AND d IS NOT NULL THEN least(p, d) // 1000 * 1000 - 600000000 END AS passed
+  FROM seen
+), pm AS (
+  SELECT p.*, coalesce(epoch_us(event_ts_m) <= passed, false) AS late FROM p LEFT JOIN marks USING (batch)
+), dm AS (
+  SELECT d.*, coalesce(epoch_us(event_ts) <= passed, false) AS late FROM d LEFT JOIN marks USING (batch)
+), counted AS (
+  SELECT pm.topic, pm.partition, pm."offset", pm.name, pm.token, pm.event_ts_m, pm.late,
+         count(dm.token2) AS matches, count(dm.token2) FILTER (WHERE NOT dm.late) AS kept
+  FROM pm LEFT JOIN dm ON pm.token = dm.token2
+   AND dm.event_ts BETWEEN pm.event_ts_m - INTERVAL 5 MINUTE AND pm.event_ts_m + INTERVAL 5 MINUTE
+  GROUP BY ALL
+)
+SELECT to_timestamp(floor(epoch_us(event_ts_m) / 120000000) * 120) AS window_start, name, token,
+       CAST(coalesce(sum(greatest(kept, 1)) FILTER (WHERE NOT late), 0) AS BIGINT) AS streamed_count,
+       CAST(sum(greatest(matches, 1)) AS BIGINT) AS final_count
+FROM counted GROUP BY ALL HAVING streamed_count <> final_count
+"""

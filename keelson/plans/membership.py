@@ -20,14 +20,14 @@ def first_classes(roster: DataFrame) -> DataFrame:
 
 def class_settings(roster: DataFrame, changes: DataFrame) -> DataFrame:
     """Every time a class was set: Name, Class, changed_at (NULL for the roster itself), change_id."""
-    start = first_classes(roster).select(
-        "Name", "Class", F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"))
+    start = first_classes(roster).selectExpr(
+        "Name", "Class", "CAST(NULL AS timestamp) AS changed_at", "CAST(NULL AS long) AS change_id")
     return start.unionByName(changes.where(F.col("Name").isNotNull()).select(*start.columns))
 
 
 def person_class_at_send(spark: SparkSession, folder: str) -> DataFrame:
     """Every person message with the class that its sender had when it was sent."""
-    settings = class_settings(feeds.read_table(spark, folder, "roster"), feeds.read_table(spark, folder, "roster_changes"))
+    settings = class_settings(*[feeds.read_table(spark, folder, t) for t in ("roster", "roster_changes")])
     people = feeds.people(spark, folder).select("topic", "partition", "offset", "name", "event_ts_m")
     return asof_join(
         people, settings, left_key="name", right_key="Name", left_ts="event_ts_m", right_ts=F.col("changed_at"),
@@ -41,14 +41,15 @@ HISTORY_COLUMNS = ["Name", "Class", "valid_from", "valid_to", "is_current"]
 def class_periods(settings: DataFrame) -> DataFrame:
     """Unbroken periods of one class per Name, from all its settings."""
     in_time = Window.partitionBy("Name").orderBy("changed_at")
-    last_of_time = settings.groupBy("Name", "changed_at").agg(
-        F.max_by(F.struct("Class"), F.coalesce("change_id", F.lit(0))).alias("c")).select("Name", "changed_at", "c.Class")
+    newest = F.max_by(F.struct("Class"), F.coalesce("change_id", F.lit(0)))
+    last_of_time = settings.groupBy("Name", "changed_at").agg(newest.alias("c")).select("Name", "changed_at", "c.Class")
     before = F.lag(F.struct("Class")).over(in_time)
     starts = last_of_time.withColumn("before", before).where(
         F.col("before").isNull() | ~F.col("before.Class").eqNullSafe(F.col("Class")))
     ends = F.lead("changed_at").over(in_time)
     return starts.select(
-        "Name", "Class", F.col("changed_at").alias("valid_from"), ends.alias("valid_to"), ends.isNull().alias("is_current"))
+        "Name", "Class", F.col("changed_at").alias("valid_from"), ends.alias("valid_to"),
+        ends.isNull().alias("is_current"))
 
 
 class ClassHistory:

@@ -206,7 +206,8 @@ def latest_handle_changes(changes: DataFrame) -> DataFrame:
     return newest.unionByName(changes.where(F.col("Name").isNull()).select(*ROSTER_COLUMNS))
 
 
-def roster_named_upkeep(spark: SparkSession, folder: str, name: str | None = None, root: str | None = None) -> DataFrame:
+def roster_named_upkeep(spark: SparkSession, folder: str, name: str | None = None,
+                        root: str | None = None) -> DataFrame:
     """Append, update, merge and vacuum the roster by its name; returns the table read by it.
 
     The merge matches all spellings of a handle and gives each matching row the newest Class.

@@ -42,3 +42,10 @@ SELECT name, token, event_ts_m FROM (
   FROM people WHERE name IS NOT NULL AND token IS NOT NULL)
 WHERE rn = 1
 """
+# The rows of all stores of the fan-out job.
+LOTTERY_FEED_FAN_OUT_SQL = "WITH counts AS (" + LOTTERY_MATCH_BACKFILL_SQL + "), " + DECODED_CTES + """
+SELECT 'person' AS store, name, token, event_ts_m AS event_ts, CAST(NULL AS BIGINT) AS "count" FROM people
+UNION ALL SELECT 'token', NULL, token2, event_ts, NULL FROM draws
+UNION ALL SELECT 'lottery', name, token, NULL, "count" FROM counts
+UNION ALL SELECT 'people_lottery', name, token, NULL, "count" FROM counts
+"""

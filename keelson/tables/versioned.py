@@ -493,7 +493,8 @@ class VersionedTable:
             gone.update({fs.qualify(self.spark, r["__file"]): r["count"] for r in erased})
             touched = [f for f in files if f["path"] in gone]
             if touched and versions:
-                fresh[versions], _ = self._write(self._read_files(touched, scope.schema).where(~hit), current.version)
+                others = self._read_files(touched, scope.schema).where(~hit)
+                fresh[versions] = self._write(others, current.version)[0]
         for v, c in commits.items():
             if any(f["path"] in gone for f in c.files):
                 c.num_rows -= sum(gone.get(f["path"], 0) for f in c.files)
@@ -571,45 +572,40 @@ def _root_of(spark: SparkSession, name: str) -> str | None:
     return {r["key"]: r["value"] for r in properties}.get(ROOT_PROPERTY)
 
 
-def _order_proxy(df: DataFrame, name: str) -> Column:
-    """A number that orders like the column: the value for numbers, microseconds for times,
-    and the first seven bytes (right-padded) for strings and binaries."""
-    col = F.col(f"`{name}`")
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(col.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(col).cast("double")
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        prefix = F.rpad(F.hex(F.substring(col.cast("binary"), 1, 7)), 14, "0")
-        return F.conv(prefix, 16, 10).cast("double")
-    return col.cast("double")
-
-
 def zorder_value(df: DataFrame, columns: list[str], bits: int = 10) -> Column:
     """A Morton (Z-order) value over ``columns``.
 
-    Each column maps to a bucket in ``[0, 2**bits)`` by approximate quantiles of an
-    order-preserving number (a few numbers per column reach the driver), and the buckets'
-    bits are interleaved.
+    Each column maps to a bucket in ``[0, 2**bits)``, and the buckets' bits are interleaved.  The bucket is
+    the value's rank among boundaries taken from a sample of real values, so it follows the column's
+    own order whatever its type.  ``2**bits - 1`` values a column reach the driver.  NULLs come first.
     """
-    n = 1 << bits
-    probs = [i / n for i in range(1, n)]
-    buckets = []
-    for name in columns:
-        proxy = _order_proxy(df, name)
-        bounds = sorted(set(b for b in df.select(proxy.alias("__p")).approxQuantile("__p", probs, 0.001)
-                            if b is not None))
-        if not bounds:
-            buckets.append(F.lit(0).cast("long"))
-            continue
-        arr = F.array(*[F.lit(b) for b in bounds])
-        # Number of boundaries strictly below the value: its bucket.
-        pos = F.size(F.filter(arr, lambda b: b < proxy))
-        buckets.append(F.coalesce(pos, F.lit(0)).cast("long"))
     z = F.lit(0).cast("long")
-    k = len(columns)
-    for bit in range(bits):
-        for j, b in enumerate(buckets):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * k + j))
+    for j, name in enumerate(columns):
+        bucket = _bucket(F.col(f"`{name}`"), _boundaries(df, name, 1 << bits), bits)
+        for bit in range(bits):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(bucket, bit).bitwiseAND(F.lit(1)), bit * len(columns) + j))
     return z
+
+
+SAMPLED_PER_BUCKET = 20
+
+
+def _boundaries(df: DataFrame, name: str, buckets: int) -> list:
+    """Values that cut the column into ``buckets`` parts of about equal size, from a bounded sample."""
+    values = df.select(F.col(f"`{name}`").alias("v")).where(F.col("v").isNotNull())
+    share = min(1.0, buckets * SAMPLED_PER_BUCKET / max(1, values.count()))
+    ordered = values.sample(share, seed=11).agg(F.array_sort(F.collect_list("v")).alias("s"))
+    places = F.transform(F.sequence(F.lit(1), F.lit(buckets - 1)),
+                         lambda i: F.get("s", F.floor(i * F.size("s") / F.lit(buckets)).cast("int")))
+    return ordered.select(F.when(F.size("s") > 0, places)).first()[0] or []
+
+
+def _bucket(value: Column, boundaries: list, bits: int) -> Column:
+    """How many boundaries are below the value, by binary search."""
+    if not boundaries:
+        return F.lit(0).cast("long")
+    bounds = F.array(*[F.lit(b) for b in boundaries])
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bits))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(bounds, at + step - 1) < value, at + step).otherwise(at))
+    return F.coalesce(found, F.lit(0)).cast("long")

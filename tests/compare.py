@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("person_feed", "token_feed", "roster", "roster_changes", "contacts", "landing_files")
+TABLES = ("person_feed", "token_feed", "roster", "roster_changes", "contacts", "landing_files", "person_arrivals",
+          "token_arrivals")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -268,3 +268,36 @@ def test_json_convert_refuses_an_existing_table(spark, sf001):
     with pytest.raises(TableExistsError):
         roster.json_to_table_convert(spark, sf001, root=root)
     assert VersionedTable(spark, root).history().first().operation == "WRITE"
+
+
+def test_clustering_by_strings_with_a_long_common_prefix(spark):
+    rows = spark.range(4000).selectExpr(
+        "concat('warehouse/region/', lpad(cast(id * 7919 % 4000 AS string), 5, '0')) AS path",
+        "CAST(id * 104729 % 4000 AS int) AS size", "IF(id % 50 = 0, NULL, date_add(DATE'2024-01-01', CAST(id % 300 AS int))) AS day")
+    table = VersionedTable(spark, run_folder(spark, "t-prefix"))
+    table.create(rows)
+    table.optimize_zorder(["path", "size"], target_file_bytes=table.detail().first().size_in_bytes // 16)
+    spans = table._scan_with_file(table.commit()).groupBy("__file").agg(
+        (F.max("size") - F.min("size")).alias("sizes"),
+        (F.max(F.right("path", F.lit(5)).cast("int")) - F.min(F.right("path", F.lit(5)).cast("int"))).alias("paths"))
+    wide = spans.agg(F.avg("sizes"), F.avg("paths"), F.count("*")).first()
+    assert wide[2] >= 12 and wide[0] < 2400 and wide[1] < 2400  # of 4000 each, were the files in any order
+    table.optimize_zorder(["day", "path"])
+    assert _bag(table.read()) == _bag(rows)
+
+
+def test_folder_inventory_lists_real_files(spark):
+    root = run_folder(spark, "inventory")
+    for name in ("a.csv", "deep/er/b.csv", "deep/c.txt", "_hidden.csv"):
+        fs.write_text(spark, f"{root}/{name}", "x" * len(name))
+    found = {r.path.split(root)[1]: r.size for r in landing.folder_inventory(spark, root, "*.csv").collect()}
+    assert found == {"/a.csv": 5, "/deep/er/b.csv": 13}
+    assert landing.folder_inventory(spark, root).where("modified_at > current_timestamp() - INTERVAL 1 HOUR").count() == 3
+
+
+def test_drift_report_reads_lines_that_begin_with_a_tab(spark):
+    folder = run_folder(spark, "drift")
+    spark.createDataFrame([("other-data/a.json", 1, '\t{"a": 1}')], "path string, line_no int, line string").write.parquet(
+        f"{folder}/landing_files.parquet")
+    assert [tuple(r) for r in landing.json_schema_drift_report(spark, folder).collect()] == [
+        ("other-data/a.json", "a", "integer", 1)]
