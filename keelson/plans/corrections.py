@@ -78,8 +78,12 @@ def correct(table: VersionedTable, final: DataFrame, target: str) -> DataFrame:
 def match_count_corrections(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Store the streamed counts, correct them, and return the corrections."""
     base = base or run_folder(spark, "count-corrections")
-    people = arrived(feeds.people(spark, folder), feeds.read_table(spark, folder, "person_arrivals"))
-    draws = arrived(feeds.draws(spark, folder), feeds.read_table(spark, folder, "token_arrivals"))
+    # Both counts and the watermarks read the messages, so they are decoded once.
+    arrived(feeds.people(spark, folder), feeds.read_table(spark, folder, "person_arrivals")).write.parquet(
+        f"{base}/people")
+    arrived(feeds.draws(spark, folder), feeds.read_table(spark, folder, "token_arrivals")).write.parquet(
+        f"{base}/draws")
+    people, draws = spark.read.parquet(f"{base}/people"), spark.read.parquet(f"{base}/draws")
     marks = watermarks(people, draws)
     streamed = VersionedTable(spark, f"{base}/streamed")
     streamed.create(_counts(on_time(people, marks, "event_ts_m"), on_time(draws, marks, "event_ts")))
