@@ -25,6 +25,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 N_RATIOS = 5
+#: How far beyond the good rows a ratio may lie and still take part in the splits; ratios are logarithms.
+MARGIN = 1.0
 
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, np.uint8))
 _IS_UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -109,10 +111,14 @@ class IsolationForest:
     cut: np.ndarray
     length: np.ndarray  # path length that a leaf stands for
     norm: float
+    box: np.ndarray  # least and largest value of each feature that the cuts cover
     threshold: float = 1.0
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        """Between 0 and 1; a row that few splits set apart scores high."""
+        """Between 0 and 1; a row that few splits set apart scores high.
+
+        A row outside the box is set apart before any split and scores 1.
+        """
         total = np.zeros(len(x))
         rows = np.arange(len(x))
         for feature, cut, length in zip(self.feature, self.cut, self.length, strict=True):
@@ -125,7 +131,8 @@ class IsolationForest:
                 right = x[rows, np.maximum(f, 0)] >= cut[node]
                 node = np.where(inner, 2 * node + 1 + right, node)
             total += length[node]
-        return 2.0 ** (-total / (len(self.feature) * self.norm))
+        inside = ((x >= self.box[0]) & (x <= self.box[1])).all(axis=1)
+        return np.where(inside, 2.0 ** (-total / (len(self.feature) * self.norm)), 1.0)
 
 
 def _unsplit(n: int) -> float:
@@ -140,7 +147,7 @@ def grow_forest(
 ) -> IsolationForest:
     """Grow trees, each over a random draw of the rows in good.
 
-    box holds the least and the largest value of each feature over the whole corpus.  Cuts fall
+    box holds the least and the largest value of each feature that the trees cover.  Cuts fall
     anywhere in a node's part of the box, so that values which no good row has are soon cut off.
     """
     rng = np.random.default_rng(seed)
@@ -163,7 +170,7 @@ def grow_forest(
             right, cut_here = part[:, f] >= at, np.arange(len(low)) == f
             todo.append((2 * node + 1, level + 1, part[~right], low, np.where(cut_here, at, high)))
             todo.append((2 * node + 2, level + 1, part[right], np.where(cut_here, at, low), high))
-    return IsolationForest(feature, cut, length, max(_unsplit(rows), 1.0))
+    return IsolationForest(feature, cut, length, max(_unsplit(rows), 1.0), box)
 
 
 def calibrate(scores: np.ndarray, good: np.ndarray, lose: float) -> float:
@@ -183,23 +190,13 @@ def calibrate(scores: np.ndarray, good: np.ndarray, lose: float) -> float:
     return float((cuts[best] + after) / 2)
 
 
-def ratio_bounds(docs: DataFrame) -> np.ndarray:
-    """The least and the largest value of each ratio over all documents that pass the plain rules.
+def usual_range(good: np.ndarray, spare: float) -> np.ndarray:
+    """The least and the largest value of each ratio among good rows, with a margin.
 
-    Has no rows if no document passes.
+    The share ``spare`` at each end doesn't count, so a few odd rows don't stretch the range.
     """
-
-    def bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = rule_counts(batch.column("text"))
-            x = ratios(counts[~base_failed(counts)])
-            if len(x):
-                ratio = pa.array(np.arange(x.shape[1]))
-                yield pa.record_batch([ratio, pa.array(x.min(axis=0)), pa.array(x.max(axis=0))], ["ratio", "low", "high"])
-
-    found = docs.select("text").mapInArrow(bounds, "ratio long, low double, high double")
-    rows = found.groupBy("ratio").agg(F.min("low"), F.max("high")).orderBy("ratio").collect()
-    return np.array([r[1:] for r in rows]).T if rows else np.zeros((0, N_RATIOS))
+    ends = np.quantile(good, [spare, 1 - spare], axis=0, method="nearest") if len(good) else np.zeros((2, N_RATIOS))
+    return ends + np.array([[-MARGIN], [MARGIN]])
 
 
 def fit(
@@ -210,16 +207,16 @@ def fit(
 ) -> IsolationForest:
     """Grow a forest over good labelled documents and set its threshold from all labelled ones.
 
-    All documents tell how far each ratio reaches.  The labelled ones are a sample drawn by hash,
-    of about the given number of rows at any corpus size; only their statistics reach the driver.
-    Without good labelled documents nothing is rejected.
+    The labelled documents are a sample drawn by hash, of about the given number of rows at any
+    corpus size; only their statistics reach the driver.  Others have no part in the forest, so none of
+    them changes the verdict on another.  Without good labelled documents nothing is rejected.
     """
     known = labelled(docs, labels, "quality", label_rows, train_only=False).select("label", "text")
     known = known.mapInArrow(_counts_only, "label int, " + _COUNT_SCHEMA).toPandas()
     known = known[~base_failed(known)]
     x, good = ratios(known), known["label"].to_numpy() == 1
-    reach = np.concatenate([ratio_bounds(docs), x, np.zeros((1, x.shape[1]))])
-    forest = grow_forest(x[good], np.array([reach.min(axis=0), reach.max(axis=0)]))
+    # Good rows outside the range score 1; their share stays well below the one that may be lost.
+    forest = grow_forest(x[good], usual_range(x[good], lose / (8 * N_RATIOS)))
     forest.threshold = calibrate(forest.score(x), good, lose)
     return forest
 

@@ -85,13 +85,30 @@ def test_forest_rejects_what_good_rows_never_have():
     assert (forest.score(good) > threshold).mean() <= 0.01
 
 
-def test_ratio_bounds_hold_the_one_odd_document_among_many(spark):
-    usual = spark.range(30_000).select(F.concat_ws(" ", *[F.concat(F.lit(f"w{i}x"), "id") for i in range(20)]).alias("text"))
-    odd = " ".join(f"{i:050d}" for i in range(20))
-    every = usual.union(spark.createDataFrame([(odd,), ("short",), (None,)], "text string"))
-    low, high = quality_rules.ratio_bounds(every)
-    assert high[-1] == pytest.approx(math.log(50)) and low[-1] < math.log(9)
-    assert quality_rules.ratio_bounds(every.limit(0)).shape == (0, len(high))
+def test_range_of_good_rows_ignores_a_few_odd_ones():
+    good = np.random.default_rng(2).uniform(0, 1, (10_000, quality_rules.N_RATIOS))
+    plain = quality_rules.usual_range(good, 0.001)
+    odd = np.concatenate([good, np.full((5, quality_rules.N_RATIOS), 99.0)])
+    assert np.abs(quality_rules.usual_range(odd, 0.001) - plain).max() < 0.01
+    assert quality_rules.usual_range(good[:0], 0.001).shape == plain.shape
+
+
+def test_one_odd_document_changes_no_other_verdict(spark):
+    # Made-up prose; every fourth labelled document is full of symbols and labelled bad.
+    rnd = random.Random(9)
+    rows = []
+    for i in range(400):
+        prose = [f"w{rnd.randrange(500)}" for _ in range(rnd.randint(30, 60))]
+        rows.append((i, " ".join(x + "#" * 9 if i % 4 == 0 and rnd.random() < 0.5 else x for x in prose)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.range(200).selectExpr("id AS doc_id", "IF(id % 4 = 0, 0, 1) AS quality")
+    odd = docs.union(spark.createDataFrame([(-1, " ".join([f"{'#' * 3000}{i}" for i in range(25)]))], docs.schema))
+    verdicts = [{r.doc_id: r.kept for r in quality_rules.judge_documents(d, quality_rules.fit(d, labels)).collect()}
+                for d in (docs, odd)]
+    assert verdicts[1].pop(-1) is False
+    assert verdicts[0] == verdicts[1]
+    assert sum(verdicts[0][i] for i in range(0, 400, 4)) <= 5
+    assert sum(verdicts[0][i] for i in range(400) if i % 4) >= 295
 
 
 def test_similar_texts_equal_brute_force(docs):
