@@ -8,6 +8,10 @@ step, so a source misses its target by part of one document at most.
 
 Blocks of documents are rounded in parallel; each leaves at most one undecided document, and
 these meet in further, much smaller steps.
+
+A document that makes up a good part of its source could stay undecided to the end and then cost
+the source many words.  So the largest ones are decided first, each against all smaller ones
+together, which take over the words that its rounding adds or leaves.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from keelson.llm.frames import free_name, read, settled, text_key
 
 #: Documents that one task rounds at a time.
 BLOCK_ROWS = 2_000
+#: Documents of at least this share of their source's words are decided first.
+LARGE_SHARE = 0.002
 
 
 def word_count(text: str | Column = "text") -> Column:
@@ -129,6 +135,30 @@ def round_copies(chances: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return out.select("key", (F.col("chance") >= 0.5).cast("int").alias("extra"))
 
 
+def _decide_large(rows: pd.DataFrame, most: float) -> pd.DataFrame:
+    """Copies of a source's large documents, and how often its others are due after that.
+
+    From the largest on, a document is taken as often as it is due, rounded up with the chance of the part
+    over.  The rest of the target then falls to the others; where they couldn't reach it, the
+    rounding goes the other way.  The row without a key has what the small documents are due.
+    """
+    rows = rows.sort_values(["size", "key"], ascending=[False, True], ignore_index=True)
+    target, left = float(rows["target"].iloc[0]), float(rows["source_size"].iloc[0])
+    rng = np.random.default_rng(abs(int(rows["key"].iloc[0])))
+    copies = []
+    for size, draw in zip(rows["size"].tolist(), rng.random(len(rows)), strict=True):
+        due = min(max(target / left, 0.0), most)
+        up = int(due) + (draw < due - int(due))
+        left -= size
+        reach = lambda n: abs(target - n * size - min(max(target - n * size, 0.0), most * left))
+        best = min((n for n in range(int(most) + 1) if abs(n - due) < 1), key=lambda n: (round(reach(n), 6), n != up))
+        copies.append(float(best))
+        target -= best * size
+    due = min(max(target / left, 0.0), most) if left > 0.5 else 0.0
+    keys = pd.array([*rows["key"].tolist(), None], dtype="Int64")
+    return pd.DataFrame({"source": rows["source"].iloc[0], "key": keys, "copies": [*copies, due]})
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0
 ) -> DataFrame:
@@ -156,8 +186,18 @@ def mix_sources(
     targets = targets.select(
         F.col("source").alias("of"), "source_size", F.coalesce("target", F.lit(0.0)).alias("target")
     )
-    due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = rows.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("of"))).withColumn(
+    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    words = F.col("size") * F.col("rows")
+    # At most 1 / LARGE_SHARE documents of a source are large.
+    large = rows.where((words >= F.col("source_size") * LARGE_SHARE) & (F.col("size") > 0)).select(
+        "source", "key", words.alias("size"), "source_size", "target")
+    kind = rows.schema["source"].dataType.simpleString()
+    decided = settled(large.groupBy("source").applyInPandas(
+        lambda group: _decide_large(group, most), f"source {kind}, key long, copies double"))
+    others = decided.where("key IS NULL").select(F.col("source").alias("of"), F.col("copies").alias("others_due"))
+    large = decided.where("key IS NOT NULL").select("key", F.col("copies").alias("large_copies"))
+    due = F.coalesce("large_copies", "others_due", F.col("target") / F.col("source_size"))
+    rows = rows.join(others, F.col("source").eqNullSafe(F.col("of")), "left").join(large, "key", "left").withColumn(
         "due", F.when(F.col("size") > 0, due).otherwise(0.0)
     )
     chances = rows.select(

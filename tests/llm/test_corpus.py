@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import os
 import random
 import re
 import uuid
@@ -143,10 +144,41 @@ def test_mix_comes_near_targets_and_agrees_with_itself(docs):
     sources = plan.assign(taken=plan["size"] * plan.copies * plan["rows"]).groupby("source", dropna=False)
     total = sum(len(spaced(r.text)) for r in docs.collect())
     assert sources.target.first().sum() == pytest.approx(1.5 * total)
-    assert ((sources.taken.sum() - sources.target.first()).abs() <= 5_000).all()
+    assert ((sources.taken.sum() - sources.target.first()).abs() <= 60).all()
     assert mixing.mixed(docs, mixing.cycled_weights(docs)).count() == (plan.copies * plan["rows"]).sum()
 
 
+def targets_by_hand(sizes, weights, share=1.5, most=2.0):
+    """Targets by weight; what a source can't take goes to the others, until none is above its most."""
+    full, wanted = {}, share * sum(sizes.values())
+    while True:
+        open_ = {s: weights[s] for s in sizes if s not in full}
+        left = wanted - sum(full.values())
+        targets = {s: left * w / sum(open_.values()) for s, w in open_.items()}
+        over = {s: most * sizes[s] for s, t in targets.items() if t > most * sizes[s]}
+        if not over:
+            return full | targets
+        full |= over
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_every_source_comes_near_its_target(spark, tables):
+    folder = f"{os.environ['TEST_DATA_DIR']}/{tables}"
+    plan = mixing.document_mix(spark, folder).toPandas()
+    texts_ = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text").collect()
+    assert Counter(plan.doc_id) == Counter(r.doc_id for r in texts_)
+    sizes = Counter()
+    for r in texts_:
+        sizes[r.source] += len(spaced(r.text))
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    targets = targets_by_hand(dict(sizes), {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)})
+    for source, rows in plan.groupby("source", dropna=False):
+        source = source if isinstance(source, str) else None
+        assert rows.target.iloc[0] == pytest.approx(targets[source]) and (rows.source_size == sizes[source]).all()
+        assert abs(rows.taken.sum() - targets[source]) <= 60
+    assert (plan.taken <= 2 * plan["size"]).all()
+
+
 def test_pairwise_rounding_keeps_words():
     rng = np.random.default_rng(2)
     size, chance = rng.integers(1, 100, 2_000).astype(float), rng.random(2_000)
