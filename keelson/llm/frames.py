@@ -24,6 +24,14 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def beside(small: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """A table to join to a larger one: sent to every task if a count shows that it is small.
+
+    A longer one is joined by Spark's own choice, which may deal both sides by key.
+    """
+    return F.broadcast(small) if small.limit(most_rows + 1).count() <= most_rows else small
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """The name, with underscores added until no column of the frame has it."""
     taken = {c.lower() for c in df.columns}

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as Over
 from pyspark.sql import functions as F
 
-from keelson.llm.frames import free_name, read, settled, text_key
+from keelson.llm.frames import beside, free_name, read, settled, text_key
 
 #: Documents that one task rounds at a time.
 BLOCK_ROWS = 2_000
@@ -151,7 +151,8 @@ def _decide_large(rows: pd.DataFrame, most: float) -> pd.DataFrame:
         up = int(due) + (draw < due - int(due))
         left -= size
         reach = lambda n: abs(target - n * size - min(max(target - n * size, 0.0), most * left))
-        best = min((n for n in range(int(most) + 1) if abs(n - due) < 1), key=lambda n: (round(reach(n), 6), n != up))
+        near = [n for n in range(int(most) + 1) if abs(n - due) < 1]
+        best = min(near, key=lambda n: (round(reach(n), 6), n != up))
         copies.append(float(best))
         target -= best * size
     due = min(max(target / left, 0.0), most) if left > 0.5 else 0.0
@@ -186,7 +187,7 @@ def mix_sources(
     targets = targets.select(
         F.col("source").alias("of"), "source_size", F.coalesce("target", F.lit(0.0)).alias("target")
     )
-    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    rows = rows.join(beside(targets), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     words = F.col("size") * F.col("rows")
     # At most 1 / LARGE_SHARE documents of a source are large.
     large = rows.where((words >= F.col("source_size") * LARGE_SHARE) & (F.col("size") > 0)).select(
@@ -197,7 +198,7 @@ def mix_sources(
     others = decided.where("key IS NULL").select(F.col("source").alias("of"), F.col("copies").alias("others_due"))
     large = decided.where("key IS NOT NULL").select("key", F.col("copies").alias("large_copies"))
     due = F.coalesce("large_copies", "others_due", F.col("target") / F.col("source_size"))
-    rows = rows.join(others, F.col("source").eqNullSafe(F.col("of")), "left").join(large, "key", "left").withColumn(
+    rows = rows.join(beside(others), F.col("source").eqNullSafe(F.col("of")), "left").join(large, "key", "left").withColumn(
         "due", F.when(F.col("size") > 0, due).otherwise(0.0)
     )
     chances = rows.select(
