@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,12 @@ def tf_idf(rows: np.ndarray, terms: np.ndarray, times: np.ndarray, idf: np.ndarr
     return x / np.maximum(np.sqrt(np.bincount(rows, x**2)), 1e-9)[rows]
 
 
+def _above(x: np.ndarray) -> np.ndarray:
+    """The values as short floats that are not below them."""
+    short = x.astype(np.float32)
+    return np.where(short < x, np.nextafter(short, np.float32(np.inf)), short)
+
+
 @dataclass
 class BlockMaxIndex:
     """Inverted lists of examples, cut into blocks, with each term's largest weight in each block.
@@ -91,8 +98,11 @@ class BlockMaxIndex:
         most = np.maximum.reduceat(weights, first) if len(first) else np.zeros(0)
         n_terms = n_terms if n_terms is not None else int(terms.max(initial=-1)) + 1
         first_list = np.searchsorted(lists, np.arange(n_terms + 1) * blocks)
-        ends = np.append(first, len(rows))
-        return cls(first_list, lists % blocks, most, ends, rows, weights, ids[order], labels[order])
+        # Every task gets the index, so its numbers are as short as they can be.
+        whole = (x.astype(np.int32) for x in (first_list, lists % blocks, np.append(first, len(rows)), rows))
+        first_list, block, first_entry, example = whole
+        return cls(first_list, block, _above(most), first_entry, example, weights.astype(np.float32), ids[order],
+                   labels[order])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples, ties by position; none at cosine 0."""
@@ -154,12 +164,9 @@ class Examples:
     importance: np.ndarray
     index: BlockMaxIndex
     share: float
-    alone: float  # chance of a text without neighbours
-    slope: float = 1.0
-    offset: float = 0.0
 
     def vote(self, column: pa.Array) -> tuple[np.ndarray, list[list]]:
-        """Chance of each text to be toxic, and the ids of up to three nearest examples."""
+        """Toxic share of each text's neighbours, and the ids of up to three; NaN without any."""
         rows, terms, times = term_counts(column, self.terms)
         weights = tf_idf(rows, terms, times, self.importance)
         votes, evidence = np.full(len(column), np.nan), [[] for _ in range(len(column))]
@@ -175,8 +182,21 @@ class Examples:
                 known[key] = toxic / (weight.sum() + DOUBT), self.index.ids[at[:3]].tolist()
             if known[key][1]:
                 votes[i], evidence[i] = known[key]
-        chances = 1 / (1 + np.exp(-np.clip(self.slope * _log_odds(votes) + self.offset, -30, 30)))
-        return np.where(np.isnan(votes), self.alone, chances), evidence
+        return votes, evidence
+
+
+@dataclass
+class Jury:
+    """Examples that all executors have, and what chance of being toxic their votes stand for."""
+
+    examples: Broadcast
+    alone: float  # chance of a text without neighbours
+    slope: float = 1.0
+    offset: float = 0.0
+
+    def chances(self, votes: np.ndarray) -> np.ndarray:
+        known = 1 / (1 + np.exp(-np.clip(self.slope * _log_odds(votes) + self.offset, -30, 30)))
+        return np.where(np.isnan(votes), self.alone, known)
 
 
 def example_words(known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +248,7 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     return out
 
 
-def gather_examples(docs: DataFrame, labels: DataFrame, label_rows: int = 8_000) -> Examples:
+def gather_examples(docs: DataFrame, labels: DataFrame, label_rows: int = 6_000) -> Jury:
     """Index labelled documents that are not held out, and calibrate their votes.
 
     About label_rows are drawn by hash, whatever the corpus's size; a part of them is kept aside for the
@@ -239,7 +259,7 @@ def gather_examples(docs: DataFrame, labels: DataFrame, label_rows: int = 8_000)
     examples = known.where(~aside)
     terms, marked = example_words(examples)
     idf = np.log((1 + docs.count()) / (1 + document_frequencies(docs, terms)))
-    importance = idf * np.where(marked, MARKED_WEIGHT, 1.0)
+    importance = (idf * np.where(marked, MARKED_WEIGHT, 1.0)).astype(np.float32)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,7 +281,7 @@ def gather_examples(docs: DataFrame, labels: DataFrame, label_rows: int = 8_000)
     index = BlockMaxIndex.of(
         of, at, weights, rows["doc_id"].to_numpy(), rows["label"].to_numpy(np.int64), len(terms))
     share = float((index.labels.sum() + 0.5) / (len(rows) + 10))
-    found = Examples(terms, importance, index, share, share)
+    found = Jury(docs.sparkSession.sparkContext.broadcast(Examples(terms, importance, index, share)), share)
     votes = score_toxicity(known.where(aside), found).select(
         "doc_id", "score", (F.size("evidence") > 0).alias("met")
     ).join(known.select("doc_id", "label"), "doc_id").toPandas()
@@ -271,15 +291,13 @@ def gather_examples(docs: DataFrame, labels: DataFrame, label_rows: int = 8_000)
     return found
 
 
-def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
+def score_toxicity(docs: DataFrame, jury: Jury) -> DataFrame:
     """Score all documents: doc_id, held_out, score, evidence.  A null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = shared.value.vote(batch.column("text"))
+            votes, evidence = jury.examples.value.vote(batch.column("text"))
             yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(scores, pa.float64()),
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(jury.chances(votes), pa.float64()),
                  pa.array(evidence, pa.list_(batch.schema.field("doc_id").type))],
                 ["doc_id", "held_out", "score", "evidence"],
             )
