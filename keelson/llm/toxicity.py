@@ -31,7 +31,7 @@ MARKED_BY = 5.0
 LEAST_TOXIC = 3
 MARKED_WEIGHT = 3.0
 NEIGHBOURS = 25
-BLOCK = 64
+BLOCK = 1024
 #: Examples' worth of the overall share that every vote is mixed with.
 DOUBT = 0.2
 #: Share of the labelled documents that is kept aside to calibrate the votes.

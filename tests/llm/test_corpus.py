@@ -280,7 +280,9 @@ def test_archives_round_trip(spark, version):
         assert row.payload in (None, page.encode())
 
 
-def test_block_index_equals_full_search():
+@pytest.mark.parametrize("block", [64, 1024])
+def test_block_index_equals_full_search(monkeypatch, block):
+    monkeypatch.setattr(toxicity, "BLOCK", block)
     rng = np.random.default_rng(5)
     x = rng.random((700, 12)) * (rng.random((700, 12)) < 0.2)
     rows, terms = np.nonzero(x)
