@@ -158,6 +158,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_rows: int = 20_000)
     vectors = word_vectors(docs)
     known = labelled(docs, labels, "quality", label_rows).select("doc_id", "label", "text")
     context = docs.sparkSession.sparkContext
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +169,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_rows: int = 20_000)
             )
 
     shared = context.broadcast(vectors)
-    sample = known.mapInArrow(pool, "doc_id long, label int, x binary").orderBy("doc_id").toPandas()
+    sample = known.mapInArrow(pool, f"doc_id {kind}, label int, x binary").orderBy("doc_id").toPandas()
     x = np.frombuffer(b"".join(sample["x"]), np.float32).reshape(-1, WIDTH)
     network = train(x, sample["label"].to_numpy())
 
@@ -180,7 +181,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_rows: int = 20_000)
                 ["doc_id", "held_out", "score"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", held_out().alias("held_out"), "text")
     return rows.mapInArrow(score, f"doc_id {kind}, held_out boolean, score double")
 

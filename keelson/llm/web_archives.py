@@ -105,14 +105,15 @@ def _arc_records(source: BinaryIO) -> Iterator[tuple[dict, bytes]]:
     """Header fields and content of each record, by the field line of the version block."""
     fields = ARC_FIELDS["1"].split()
     while line := source.readline():
-        values = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
-        if values == [""]:
+        text = line.decode("utf-8", "replace").rstrip("\r\n")
+        if not text:
             continue
-        content = source.read(int(values[-1]))
-        if values[0].startswith("filedesc:"):
+        content = source.read(int(text.rsplit(" ", 1)[-1]))
+        if text.startswith("filedesc:"):
             fields = content.split(b"\n")[1].decode().split()
         else:
-            yield dict(zip(fields, values, strict=False)), content
+            # The URL comes first and may hold spaces as they are; the other fields have none.
+            yield dict(zip(fields, text.rsplit(" ", len(fields) - 1), strict=False)), content
 
 
 def _read_files(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import math
 import os
 import random
@@ -22,6 +23,7 @@ from keelson.llm import (
     decontamination, language_model, licenses, mixing, quality_model, quality_rules, sharding,
     similarity_join, toxicity, web_archives,
 )
+from keelson.llm import words as W
 from keelson.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -280,6 +282,43 @@ def test_archives_round_trip(spark, version):
         assert row.payload in (None, page.encode())
 
 
+def test_leaks_equal_brute_force_however_many_passes(spark, monkeypatch):
+    # Made-up items, half of them with one common opening; documents hold them with words changed.
+    rnd = random.Random(12)
+    opening = [f"o{i}" for i in range(30)]
+    items = [[*(opening if i % 2 else []), *(f"i{rnd.randrange(3000)}" for _ in range(rnd.randint(5, 60)))]
+             for i in range(120)]
+    texts_ = [opening * 20]
+    for item in items:
+        words = [w if rnd.random() > rnd.choice([0, 0, 0.02, 0.05]) else "x" for w in item]
+        texts_.append([f"t{rnd.randrange(99)}" for _ in range(9)] + words + ["t"] * 3)
+    def grams(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    found_in = Counter(g for item in items for g in grams(item))
+    def alike(item, window):
+        own, other = grams(item), grams(window)
+        weight = {g: math.log1p(len(items) / found_in[g]) for g in own}
+        extra = len(other - own) * math.log1p(len(items))
+        return sum(weight[g] for g in own & other) / (sum(weight.values()) + extra)
+    want = {(d, i) for d, text in enumerate(texts_) for i, item in enumerate(items) if any(
+        alike(item, text[at : at + len(item)]) >= 0.8 - 1e-9 for at in range(len(text) - 4))}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts_)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    for size in (decontamination.CHARS_PER_PASS, 8_000):
+        monkeypatch.setattr(decontamination, "CHARS_PER_PASS", size)
+        got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, table).collect()}
+        assert got <= want and len(got) >= 0.97 * len(want) and len(want) > 60
+
+
+def test_a_common_opening_is_no_candidate():
+    opening = " ".join(f"o{i}" for i in range(30))
+    items = pd.DataFrame({"item_id": range(3000), "text": [f"{opening} " + " ".join(
+        f"i{i}x{j}" for j in range(20)) for i in range(3000)]})
+    benchmark = decontamination.Benchmark.of(items)
+    words = [W.split(x, W.PLAIN, W.LOWER) for x in W.slices(pa.array([f"{opening} other words. " * 20]))]
+    assert sum(len(benchmark._places(w)) for w in words) < 100
+
+
 @pytest.mark.parametrize("block", [64, 1024])
 def test_block_index_equals_full_search(monkeypatch, block):
     monkeypatch.setattr(toxicity, "BLOCK", block)
@@ -333,3 +372,25 @@ def test_models_score_every_row(docs, labels):
     ):
         rows = scores.collect()
         assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
+
+
+def test_arc_lines_with_spaces_in_the_url():
+    # A made-up archive of each version, as an old crawler may have written it.
+    about = {1: b"1 0 made-up\nURL IP-address Archive-date Content-type Archive-length\n",
+             2: b"2 0 made-up\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename "
+                b"Archive-length\n"}
+    middle = {1: b"", 2: b" 200 - - 0 f.arc"}
+    for version, block in about.items():
+        opening = b"filedesc://f.arc 0.0.0.0 19970101000000 text/plain" + middle[version] + b" %d\n" % len(block)
+        line = b"http://a.example/my page.html 1.2.3.4 19970102030405 text/html" + middle[version] + b" 5\n"
+        source = io.BytesIO(opening + block + b"\n" + line + b"hello" + b"\n" + line.replace(b"my page", b"x") + b"again\n")
+        found = list(web_archives._arc_records(source))
+        assert [f["URL"] for f, _ in found] == ["http://a.example/my page.html", "http://a.example/x.html"]
+        assert [(f["IP-address"], f["Content-type"], content) for f, content in found] == [
+            ("1.2.3.4", "text/html", b"hello"), ("1.2.3.4", "text/html", b"again")]
+
+
+def test_quality_scores_of_documents_with_text_ids(docs, labels):
+    named = docs.select(F.concat(F.lit("d"), "doc_id").alias("doc_id"), "text")
+    marks = labels.select(F.concat(F.lit("d"), "doc_id").alias("doc_id"), "quality")
+    assert quality_model.score_quality(named, marks).where("doc_id = 'd1'").first().score <= 1
