@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.llm import decontamination, mixing, quality_rules, sharding, similarity_join
-from keelson.llm.frames import read
+from keelson.llm.frames import free_name, read
 from keelson.session import run_folder
 
 SHARDS = 16
@@ -38,8 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of each document and its place in the order of all."""
-    return sharding.assign_shards(docs, SHARDS, sharding.byte_size(), "shard", "place")
+    """Add the shard of each document and its place in the order of all.
+
+    The new columns are called shard and place, with an underscore if the documents have such columns.
+    """
+    names = free_name(docs, "shard"), free_name(docs, "place")
+    return sharding.assign_shards(docs, SHARDS, sharding.byte_size(), *names)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
