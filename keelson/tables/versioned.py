@@ -210,16 +210,25 @@ class VersionedTable:
         return self._read_files(c.files, c.schema)
 
     def glob(self, version: int | None = None) -> str:
-        """A single path glob that names exactly the files of a version."""
+        """A single path glob that names exactly the files of a version.
+
+        A folder that the version uses whole is one entry, however many files it has.  Folders never get
+        new files, so such an entry stays exact.
+        """
         c = self.commit(version)
         base = f"{self.root}/{DATA}/"
-        rel = []
+        folders: dict[str, list[str]] = {}
         for f in c.files:
             p = f["path"]
             if not p.startswith(base):
                 raise ValueError(f"{p} lies outside {base}")
-            rel.append(p[len(base):])
-        return base + "{" + ",".join(rel) + "}"
+            folder, name = p[len(base):].rsplit("/", 1)
+            folders.setdefault(folder, []).append(name)
+        entries = []
+        for folder, names in folders.items():
+            parts = [st for st in fs.list_dir(self.spark, base + folder) if "/part-" in st.path]
+            entries += [f"{folder}/{name}" for name in (["part-*"] if len(parts) == len(names) else names)]
+        return base + "{" + ",".join(entries) + "}"
 
     def history(self) -> DataFrame:
         """One row per version, newest first."""

@@ -301,3 +301,19 @@ def test_drift_report_reads_lines_that_begin_with_a_tab(spark):
         f"{folder}/landing_files.parquet")
     assert [tuple(r) for r in landing.json_schema_drift_report(spark, folder).collect()] == [
         ("other-data/a.json", "a", "integer", 1)]
+
+
+def test_the_text_of_a_view_does_not_grow_with_the_files(spark):
+    name, sizes = f"many_{uuid.uuid4().hex[:10]}", []
+    for files in (2, 40):
+        table = VersionedTable(spark, run_folder(spark, "t-many"))
+        table.create(spark.range(4000).repartition(files))
+        assert len(table.commit().files) == files
+        sizes.append(len(table.glob()))
+    assert sizes[0] == sizes[1]
+    table.publish_view(name)
+    table.update("id = 7", {"id": "-7"})
+    table.append(spark.range(4000, 4010))
+    assert spark.table(name).agg(F.sum("id"), F.count("*")).first() == (sum(range(4010)) - 14, 4010)
+    table.optimize_zorder(["id"])
+    assert len(table.glob()) == sizes[0] and spark.table(name).count() == 4010
