@@ -8,7 +8,9 @@ windows at every word matter because a few changed words leave one of them untou
 they are.
 
 Many items may share a passage, such as the opening of a question.  Its windows tell nothing about which
-item it is, so an item that has others is not looked for by them.
+item it is, so an item that has others is not looked for by them.  Instead, a text that has enough of the
+item's rarer 5-grams is compared with it wherever it has one of them: a leak cannot be similar enough with
+common 5-grams alone.  An item for which these would do is looked for by all its windows.
 
 Where a window matches, the document's words at the item's place are compared with the item by
 the weighted share of word 5-grams that both have.  The weights count the whole benchmark, however many
@@ -33,7 +35,7 @@ SHINGLE = 5
 RADIUS = 3
 BLOCKS = RADIUS + 1
 
-#: A 5-gram that so many items have is common; a window of mostly common ones is not looked for.
+#: A 5-gram that so many items have is common; an item is found by its other 5-grams, if these matter.
 COMMON = 20
 
 #: By how much rounding may lower a similarity that equals the limit.
@@ -91,16 +93,19 @@ class Benchmark:
     weights: list[np.ndarray]  # of each item's 5-grams
     rare: float
     windows: dict[int, tuple]
+    clues: tuple  # rarer 5-grams of items with windows left out, sorted: 5-gram, item, position, weight
+    needed: np.ndarray  # how much the clues that a leak has weigh at least, by item
 
     @classmethod
     def of(
         cls, items: pd.DataFrame, known: np.ndarray | None = None, found_in: np.ndarray | None = None,
-        all_items: int | None = None,
+        all_items: int | None = None, least: float = 0.8,
     ) -> Benchmark:
         """Index items (item_id, text).  Those under five words have no 5-gram and are left out.
 
         If these are a part of the benchmark, known holds at least their 5-grams, sorted, found_in how many
-        of all items have each, and all_items how many there are.
+        of all items have each, and all_items how many there are.  Leaks are looked for that are at least
+        so similar.
         """
         hashes = [W.hashes_of(t or "", W.PLAIN, W.LOWER) for t in items["text"]]
         kept = [i for i, h in enumerate(hashes) if len(h) >= SHINGLE]
@@ -109,13 +114,25 @@ class Benchmark:
         if known is None:
             known, found_in = np.unique(np.concatenate([*grams, np.zeros(0, np.uint64)]), return_counts=True)
             all_items = max(1, len(hashes))
+        weights = [np.log1p(all_items / found_in[np.searchsorted(known, g)]) for g in grams]
+        needed = np.zeros(len(hashes))
+        clues = [(np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64), np.zeros(0))]
         pieces: dict[int, list] = {}
         for i, h in enumerate(hashes):
             length = window_length(len(h))
             prints = fingerprints(running_bits(h), length)
-            telling = np.cumsum(np.append(0, found_in[np.searchsorted(known, W.grams(h, SHINGLE))] < COMMON))
+            every = W.grams(h, SHINGLE)
+            rare = found_in[np.searchsorted(known, every)] < COMMON
+            telling = np.cumsum(np.append(0, rare))
             at = np.flatnonzero(2 * (telling[length - SHINGLE + 1 :] - telling[: len(prints)]) > length - SHINGLE)
-            at = at if len(at) else np.arange(len(prints))
+            common = weights[i][found_in[np.searchsorted(known, grams[i])] >= COMMON].sum()
+            needed[i] = (least - ROUNDING) * weights[i].sum() - common
+            if not len(at) or needed[i] <= ROUNDING:
+                at = np.arange(len(prints))
+            elif len(at) < len(prints):
+                own = np.flatnonzero(rare)
+                weight = weights[i][np.searchsorted(grams[i], every[own])]
+                clues.append((every[own], np.full(len(own), i), own, weight))
             pieces.setdefault(length, []).append((prints[at], np.full(len(at), i), at))
         windows = {}
         for length, rows in pieces.items():
@@ -128,10 +145,11 @@ class Benchmark:
                 present[part] = True
                 blocks.append((present, part[order], order))
             windows[length] = prints, item, at, blocks
+        clues = [np.concatenate(x) for x in zip(*clues, strict=True)]
+        order = np.argsort(clues[0], kind="stable")
         return cls(
             items["item_id"].to_numpy()[kept], np.array([len(h) for h in hashes], np.int64), grams,
-            [np.log1p(all_items / found_in[np.searchsorted(known, g)]) for g in grams],
-            float(np.log1p(all_items)), windows,
+            weights, float(np.log1p(all_items)), windows, tuple(x[order] for x in clues), needed,
         )
 
     def similarity(self, item: int, window: np.ndarray) -> float:
@@ -160,9 +178,9 @@ class Benchmark:
         return leaks.drop_duplicates(["row", "item"])
 
     def _places(self, words: W.Words) -> list[list[int]]:
-        """Where items may begin: text, item and word position, from windows within the radius."""
+        """Where items may begin: text, item and word position, from windows within the radius and clues."""
         sums, left, rows = running_bits(words.hashes), W.room(words), words.rows
-        places = [np.zeros((0, 3), dtype=np.int64)]
+        places = [self._places_by_clues(words)]
         for length, (prints, items, offsets, blocks) in self.windows.items():
             here = fingerprints(sums, length)
             for b, (present, values, order) in enumerate(blocks):
@@ -178,6 +196,22 @@ class Benchmark:
                 places.append(np.column_stack([rows[at], items[other], at - offsets[other]]))
         return np.unique(np.concatenate(places), axis=0).tolist()
 
+    def _places_by_clues(self, words: W.Words) -> np.ndarray:
+        """Where items may begin in the texts that have enough of their clues."""
+        known, items, offsets, weights = self.clues
+        at, grams = W.text_grams(words, SHINGLE)
+        low, high = (np.searchsorted(known, grams, side=s) for s in ("left", "right"))
+        clue = W.runs(low, high - low)
+        at = np.repeat(at, high - low)
+        row, item = words.rows[at], items[clue]
+        pair = row * len(self.ids) + item
+        # A 5-gram counts once for a text and an item, however often either has it.
+        _, first = np.unique(np.column_stack([pair, known[clue].view(np.int64)]), axis=0, return_index=True)
+        pairs, place = np.unique(pair, return_inverse=True)
+        found = np.bincount(place[first], weights[clue[first]], minlength=len(pairs))
+        enough = found[place] >= self.needed[item] - ROUNDING
+        return np.column_stack([row, item, at - offsets[clue]])[enough]
+
 
 def _block(prints: np.ndarray, b: int) -> np.ndarray:
     return ((prints >> np.uint64(16 * b)) & np.uint64(0xFFFF)).astype(np.int64)
@@ -191,8 +225,8 @@ def _item_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(np.full(len(grams), part)), pa.array(grams)], ["part", "gram"])
 
 
-def _passes(items: DataFrame) -> Iterator[Benchmark]:
-    """The benchmark in parts of bounded size."""
+def _passes(items: DataFrame, least: float) -> Iterator[Benchmark]:
+    """The benchmark in parts of bounded size, for leaks that are at least so similar."""
     n = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_PASS)
     parts = items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(n, 1))).alias("part"))
     grams = settled(parts.select("text", "part").mapInArrow(_item_grams, "part long, gram long"))
@@ -202,7 +236,7 @@ def _passes(items: DataFrame) -> Iterator[Benchmark]:
         known = found_in.where(F.array_contains("parts", i)).select("gram", "n").toPandas()
         order = np.argsort(hashes := known["gram"].to_numpy(np.int64).view(np.uint64))
         part = parts.where(F.col("part") == i).select("item_id", "text").toPandas()
-        yield Benchmark.of(part, hashes[order], known["n"].to_numpy(np.int64)[order], max(1, all_items))
+        yield Benchmark.of(part, hashes[order], known["n"].to_numpy(np.int64)[order], max(1, all_items), least)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
@@ -213,7 +247,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
     id_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (items, "item_id")))
     schema = f"doc_id {id_type}, item_id {item_type}, similarity double, first_word long"
     out = docs.sparkSession.createDataFrame([], schema)
-    for benchmark in _passes(items):
+    for benchmark in _passes(items, least):
         shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -235,7 +269,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
 
 def drop_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns; nothing is shuffled."""
-    for benchmark in _passes(items):
+    for benchmark in _passes(items, least):
         shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -282,6 +282,24 @@ def test_archives_round_trip(spark, version):
         assert row.payload in (None, page.encode())
 
 
+def items_with_one_opening():
+    """Made-up benchmark items that differ in their last 20 words only."""
+    opening = [f"common{i}" for i in range(250)]
+    return pd.DataFrame({
+        "item_id": range(40), "text": [" ".join(opening + [f"own{i}x{k}" for k in range(20)]) for i in range(40)]})
+
+
+def leaks_with_a_changed_end(items):
+    """Each item with the one word changed that all windows with its own words have."""
+    return [t.replace(f"own{i}x8", "changed") for i, t in enumerate(items["text"])]
+
+
+def test_leaks_are_found_where_only_a_common_opening_is_whole():
+    items = items_with_one_opening()
+    found = decontamination.Benchmark.of(items).search(pa.array(leaks_with_a_changed_end(items)), 0.8)
+    assert found[["row", "item"]].to_numpy().tolist() == [[i, i] for i in range(40)]
+
+
 def test_leaks_equal_brute_force_however_many_passes(spark, monkeypatch):
     # Made-up items, half of them with one common opening; documents hold them with words changed.
     rnd = random.Random(12)
