@@ -19,6 +19,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keelson.llm import (
     decontamination, language_model, licenses, mixing, quality_model, quality_rules, sharding,
     similarity_join, toxicity, web_archives,
@@ -300,6 +301,14 @@ def test_leaks_are_found_where_only_a_common_opening_is_whole():
     assert found[["row", "item"]].to_numpy().tolist() == [[i, i] for i in range(40)]
 
 
+def test_the_corpus_pipeline_drops_leaks_with_a_changed_end(spark, tmp_path):
+    items = items_with_one_opening()
+    spark.createDataFrame(items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([*enumerate(leaks_with_a_changed_end(items)), (40, "clean")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert [r.doc_id for r in kept.collect()] == [40]
+
+
 def test_leaks_equal_brute_force_however_many_passes(spark, monkeypatch):
     # Made-up items, half of them with one common opening; documents hold them with words changed.
     rnd = random.Random(12)
