@@ -12,6 +12,7 @@ import pytest
 from keelson.plans import corrections, landing_load, matching_sql
 from keelson.plans.landing import lines
 from keelson.session import run_folder
+from keelson.streaming.common import listing_session
 from keelson.tables.versioned import VersionedTable
 from tests.compare import assert_same_bag, duck
 
@@ -78,3 +79,12 @@ def test_corrections(spark, scale, sf001, odd):
     assert version == (0 if found.isEmpty() else 1)
     assert corrections.correct(table, table.read(), f"{base}/again").isEmpty()
     assert table.current_version == version
+
+
+def test_many_files_are_listed_by_few_tasks(spark):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    own = listing_session(spark)
+    assert int(own.conf.get(setting)) <= 4 * spark.sparkContext.defaultParallelism
+    assert own.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get(setting) == before
