@@ -81,6 +81,21 @@ def test_corrections(spark, scale, sf001, odd):
     assert table.current_version == version
 
 
+def test_a_message_moves_once_to_meet_its_arrival(spark):
+    sent = spark.range(4).selectExpr("'people' AS topic", "1 AS partition", "id % 2 AS offset", "'ann' AS name")
+    arrivals = spark.range(2).selectExpr(
+        "'people' AS topic", "1L AS partition", "id AS offset", "timestamp_seconds(120 * id) AS arrived_at")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        met = corrections.arrived(sent, arrivals)
+        plan = met._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.offset, r.batch) for r in met.collect()) == [(0, 0), (1, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_many_files_are_listed_by_few_tasks(spark):
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(setting)
